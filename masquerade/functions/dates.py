@@ -20,7 +20,7 @@ MAX_AGE_YEARS = 120
 def parse_load_date(etl_date: Column) -> Column:
     """DATE named by a day/month/year string; NULL for any other shape or an impossible day."""
     return F.when(
-        etl_date.rlike(LOAD_DATE_SHAPE), F.try_to_date(etl_date, F.lit("d/M/yyyy"))
+        etl_date.rlike(LOAD_DATE_SHAPE), F.try_to_date(etl_date, "d/M/yyyy")
     )
 
 
@@ -31,7 +31,7 @@ def format_load_date(day: Column) -> Column:
 
 def parse_birth_date(dob: Column) -> Column:
     """DATE when the string is exactly ``yyyy-MM-dd`` and names a real day, else NULL."""
-    parsed = F.try_to_date(dob, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(dob, "yyyy-MM-dd")
     return F.when(
         dob.rlike(BIRTH_DATE_SHAPE) & (F.date_format(parsed, "yyyy-MM-dd") == dob), parsed
     )

@@ -157,6 +157,7 @@ def unique_quasi_identifiers(df: DataFrame) -> DataFrame:
         rows.select("record_id", "dateOfBirth", "zip")
         .distinct()
         .join(unique.select("dateOfBirth", "zip"), on=["dateOfBirth", "zip"], how="left_semi")
+        .select("record_id", "dateOfBirth", "zip")
     )
 
 
