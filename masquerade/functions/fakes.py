@@ -96,12 +96,13 @@ def fake_unit(digest: Column) -> Column:
     return F.when(F.pmod(bits, 4) == 0, F.concat(kind, number))
 
 
-def fake_address(vocab: Vocabulary, digest: Column) -> Column:
+def fake_address(vocab: Vocabulary, digest: Column, state: Column | None = None) -> Column:
+    """Fake postal address; ``state`` replaces the drawn state when given."""
     house = (F.pmod(draw(digest, 2), 99999) + 1).cast("string")
     street = vocab.pick("street", draw(digest, 3))
     suffix = vocab.pick("street_suffix", draw(digest, 4))
     city = vocab.pick("city", draw(digest, 5))
-    state = vocab.pick("state", draw(digest, 6))
+    state = vocab.pick("state", draw(digest, 6)) if state is None else state
     zip_code = F.lpad(F.pmod(draw(digest, 7), 100000).cast("string"), 5, "0")
     unit = F.coalesce(F.concat(F.lit(" "), fake_unit(digest)), F.lit(""))
     return F.concat(

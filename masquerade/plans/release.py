@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from masquerade.operators import pseudonymize as ps
 from masquerade.operators.numbering import number_rows
-from masquerade.plans.common import job_key, read_table, vocabulary
+from masquerade.operators.records import merge_current, pick_delivery
+from masquerade.plans import job
+from masquerade.plans.common import job_key, read_table, vocabulary, work_folder
 
 RECORD_ORDER = ("dateOfBirth", "etl_date", "loaded_at", "record_id",
                 "email", "phone", "retailer_id", "source_file")
@@ -74,3 +76,32 @@ def apply_mapping(spark: SparkSession, folder: str) -> DataFrame:
     )
     joined = ps.apply_mapping(records(spark, folder), newest)
     return joined.select("record_id", "map_id", "key_version", *ps.FAKES, "dateOfBirth")
+
+
+def daily_load_pseudonymize(spark: SparkSession, folder: str) -> DataFrame:
+    """Release table partitioned by load date, every date processed, NULL-key drops reported."""
+    out = work_folder(spark, "daily")
+    release, report = job.daily_release(records(spark, folder), vocabulary(spark, folder), job_key(spark))
+    job.write_daily_release(release, f"{out}/release")
+    report.write.mode("overwrite").parquet(f"{out}/null_key_drops")
+    table = spark.read.parquet(f"{out}/release")
+    return table.select(
+        F.col("load_date").cast("date").alias("load_date"), "record_id", "rowNumber",
+        *ps.IDENTITY, "dateOfBirth",
+    )
+
+
+def latest_record_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-records table: each record id's latest delivery, merged into an empty table."""
+    out = work_folder(spark, "current")
+    recs = records(spark, folder)
+    current = pick_delivery(recs, latest=True)
+    current.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def upsert_current(spark: SparkSession, current_path: str, arriving: DataFrame, new_path: str) -> DataFrame:
+    """Merge arriving deliveries into the table at ``current_path``, writing the result to ``new_path``."""
+    merged = merge_current(spark.read.parquet(current_path), arriving)
+    merged.write.mode("overwrite").parquet(new_path)
+    return spark.read.parquet(new_path)
