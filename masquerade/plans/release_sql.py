@@ -32,16 +32,27 @@ FROM fake_vocab
 """
 
 
-def faked_identities_sql(source: str, f: str = "firstName", l: str = "lastName", a: str = "address") -> str:
-    """Rows of ``source`` plus fakeFirstName, fakeLastName and fakeAddress of (f, l, a)."""
+def identity_hmac_sql(f: str = "firstName", l: str = "lastName", a: str = "address") -> str:
+    """HMAC-SHA-256 (hex) of the encoded identity under the templated key pads."""
     message = f"'identity|' || {_enc(f)} || '|' || {_enc(l)} || '|' || {_enc(a)}"
+    return f"sha256(unhex('{{opad}}') || unhex(sha256(unhex('{{ipad}}') || encode({message}))))"
+
+
+def faked_identities_sql(source: str, f: str = "firstName", l: str = "lastName", a: str = "address",
+                         digest: str | None = None) -> str:
+    """Rows of ``source`` plus fakeFirstName, fakeLastName and fakeAddress of (f, l, a).
+
+    ``digest`` overrides the hash the fakes are cut from (by default the keyed
+    identity digest); a NULL identity part still gives a NULL fake.
+    """
+    digest = digest or identity_hmac_sql(f, l, a)
     draws = ",\n".join(
         f"CAST('0x' || substr(h, {8 * i + 1}, 8) AS BIGINT) AS _d{i}" for i in range(8)
     )
     return f"""
 WITH _v AS ({WORD_LISTS_SQL}),
 _h AS (
-  SELECT _s.*, sha256(unhex('{{opad}}') || unhex(sha256(unhex('{{ipad}}') || encode({message})))) AS h
+  SELECT _s.*, {digest} AS h
   FROM ({source}) _s
 ),
 _r AS (SELECT _h.*, {draws}, _d4 // 65536 AS _bits FROM _h)
@@ -115,3 +126,44 @@ SELECT r.record_id, n.map_id, n.key_version, n.fakeFirstName, n.fakeLastName, n.
 FROM customer_records r JOIN newest n
   ON r.firstName = n.firstName AND r.lastName = n.lastName AND r.address = n.address
 """
+
+NEWEST_FIRST_RECORD_SQL = """
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at DESC, firstName NULLS FIRST,
+    lastName NULLS FIRST, address NULLS FIRST, dateOfBirth NULLS FIRST, etl_date NULLS FIRST, email NULLS FIRST,
+    phone NULLS FIRST, retailer_id NULLS FIRST, source_file NULLS FIRST) AS _rn
+  FROM customer_records) WHERE _rn = 1
+"""
+
+DAILY_LOAD_PSEUDONYMIZE_SQL = f"""
+SELECT load_date, record_id,
+  CAST(row_number() OVER (PARTITION BY load_date, firstName, lastName, address
+       ORDER BY record_id NULLS FIRST, dateOfBirth NULLS FIRST) AS INTEGER) AS rowNumber,
+  fakeFirstName AS firstName, fakeLastName AS lastName, fakeAddress AS address, dateOfBirth
+FROM ({faked_identities_sql(
+    "SELECT CAST(try_strptime(etl_date, '%d/%m/%Y') AS DATE) AS load_date, record_id, firstName, lastName, "
+    "address, dateOfBirth FROM customer_records WHERE " + COMPLETE_IDENTITY)})
+"""
+
+
+def synth_customers_sql(seed: int, as_of: str, span_days: int) -> str:
+    """Fake customers 0..n-1 (n = customer_records rows) from (seed, id), birth dates counting back from as_of."""
+    person = f"sha256('synth-person|{seed}|' || CAST(id AS VARCHAR) || '|0')"
+    birth = f"sha256('synth-birth|{seed}|' || CAST(range AS VARCHAR) || '|0')"
+    source = (
+        f"SELECT range AS id, 'x' AS firstName, 'x' AS lastName, 'x' AS address, "
+        f"CAST(DATE '{as_of}' - CAST(CAST('0x' || substr({birth}, 1, 8) AS BIGINT) % {span_days} AS INTEGER) AS DATE)"
+        f" AS dateOfBirth FROM range((SELECT count(*) FROM customer_records))"
+    )
+    faked = faked_identities_sql(source, digest=person)
+    return (
+        f"SELECT id, fakeFirstName AS firstName, fakeLastName AS lastName, fakeAddress AS address, dateOfBirth "
+        f"FROM ({faked})"
+    )
+
+
+def generate_dataset_sql(seed: int, as_of: str, span_days: int, etl_date: str) -> str:
+    return (
+        f"SELECT firstName, lastName, address, strftime(dateOfBirth, '%Y-%m-%d') AS dateOfBirth, "
+        f"'{etl_date}' AS etl_date FROM ({synth_customers_sql(seed, as_of, span_days)})"
+    )

@@ -34,10 +34,15 @@ def _as_date(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
 
 
+def birth_span_days(as_of, years: int = MAX_AGE_YEARS) -> int:
+    """Number of possible birth dates from ``years`` years before ``as_of`` up to ``as_of``."""
+    as_of = _as_date(as_of)
+    day = 28 if (as_of.month, as_of.day) == (2, 29) else as_of.day
+    return (as_of - as_of.replace(year=as_of.year - years, day=day)).days + 1
+
+
 def _birth_date(digest: Column, as_of: dt.date, years: int = MAX_AGE_YEARS) -> Column:
-    earliest = as_of.replace(year=as_of.year - years) if not (as_of.month == 2 and as_of.day == 29) \
-        else as_of.replace(year=as_of.year - years, day=28)
-    span = (as_of - earliest).days + 1
+    span = birth_span_days(as_of, years)
     return F.date_sub(F.lit(as_of), F.pmod(draw(digest, 0), F.lit(span)).cast("int"))
 
 
