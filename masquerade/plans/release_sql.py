@@ -167,3 +167,48 @@ def generate_dataset_sql(seed: int, as_of: str, span_days: int, etl_date: str) -
         f"SELECT firstName, lastName, address, strftime(dateOfBirth, '%Y-%m-%d') AS dateOfBirth, "
         f"'{etl_date}' AS etl_date FROM ({synth_customers_sql(seed, as_of, span_days)})"
     )
+
+STREAM_RELEASE_SQL = f"""
+SELECT record_id, loaded_at, fakeFirstName AS firstName, fakeLastName AS lastName, fakeAddress AS address, dateOfBirth
+FROM ({faked_identities_sql(
+    "SELECT record_id, loaded_at, firstName, lastName, address, dateOfBirth FROM customer_records WHERE "
+    + COMPLETE_IDENTITY)})
+"""
+
+NULL_KEY_QUARANTINE_SQL = """
+SELECT record_id, loaded_at,
+  list_filter([CASE WHEN firstName IS NULL THEN 'firstName' END, CASE WHEN lastName IS NULL THEN 'lastName' END,
+               CASE WHEN address IS NULL THEN 'address' END], lambda x: x IS NOT NULL) AS missing
+FROM customer_records WHERE firstName IS NULL OR lastName IS NULL OR address IS NULL
+"""
+
+OLDEST_FIRST_RECORD_SQL = """
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY loaded_at ASC, firstName NULLS FIRST,
+    lastName NULLS FIRST, address NULLS FIRST, dateOfBirth NULLS FIRST, etl_date NULLS FIRST, email NULLS FIRST,
+    phone NULLS FIRST, retailer_id NULLS FIRST, source_file NULLS FIRST) AS _rn
+  FROM customer_records) WHERE _rn = 1
+"""
+
+FIRST_SEEN_IDENTITIES_SQL = f"""
+SELECT firstName, lastName, address, min(loaded_at) AS first_loaded,
+       min(record_id) FILTER (WHERE loaded_at = first_at) AS first_record_id
+FROM (SELECT *, min(loaded_at) OVER (PARTITION BY firstName, lastName, address) AS first_at
+      FROM customer_records WHERE {COMPLETE_IDENTITY})
+GROUP BY firstName, lastName, address
+"""
+
+HOT_IDENTITY_COUNTS_SQL = f"""
+WITH c AS (SELECT firstName, lastName, address, count(*) AS rows, count(DISTINCT dateOfBirth) AS distinct_birth_dates
+           FROM customer_records WHERE {COMPLETE_IDENTITY} GROUP BY ALL)
+SELECT * FROM c WHERE rows >= 0.01 * (SELECT sum(rows) FROM c)
+"""
+
+ON_TIME_LOAD_COUNTS_SQL = f"""
+WITH d AS (SELECT *, CAST(try_strptime(etl_date, '%d/%m/%Y') AS DATE) AS load_date FROM customer_records),
+t AS (SELECT *, coalesce(CAST(timezone('UTC', loaded_at) AS DATE) < load_date + 3, false) AS on_time FROM d)
+SELECT load_date, count(*) FILTER (WHERE on_time) AS rows,
+       count(DISTINCT CASE WHEN on_time AND {COMPLETE_IDENTITY} THEN [firstName, lastName, address] END) AS identities,
+       count(*) FILTER (WHERE NOT on_time) AS late_rows
+FROM t GROUP BY load_date
+"""
