@@ -39,7 +39,10 @@ FROM customer_records GROUP BY etl_date
 
 DUPLICATE_ROW_REPORT_SQL = """
 SELECT record_id, etl_date, loaded_at, count(*) AS copies
-FROM customer_records GROUP BY ALL HAVING count(*) >= 2
+FROM customer_records
+GROUP BY record_id, firstName, lastName, address, dateOfBirth, etl_date, email, phone, retailer_id,
+         source_file, loaded_at
+HAVING count(*) >= 2
 """
 
 ETL_DATE_PARSE_SQL = f"SELECT etl_date, {LOAD_DATE} AS load_date FROM (SELECT DISTINCT etl_date FROM customer_records)"
