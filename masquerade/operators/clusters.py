@@ -19,16 +19,20 @@ through the shuffles.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from masquerade.functions.fakes import Vocabulary, fake_address, fake_first_name, fake_last_name
 from masquerade.functions.keyed import encode_fields, hmac_hex
 from masquerade.functions.normalize import email_key, phone_key
+from masquerade.operators.materialize import checkpointed
 from masquerade.operators.numbering import number_rows
 from masquerade.operators.pseudonymize import IDENTITY, drop_null_identities
 
 MAX_ROUNDS = 64
+log = logging.getLogger("masquerade.clusters")
 
 
 def _digest(kind: str, value: Column) -> Column:
@@ -50,22 +54,22 @@ def link_keys(records: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(record_id, label): the smallest record_id of each record's component."""
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select("record_id").distinct().withColumn("label", F.col("record_id"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        key_min = edges.join(labels, "record_id").groupBy("key").agg(F.min("label").alias("kl"))
-        rec_min = edges.join(key_min, "key").groupBy("record_id").agg(F.min("kl").alias("rl"))
-        hop = rec_min.alias("a").join(
-            rec_min.select(F.col("record_id").alias("via"), F.col("rl").alias("jump")),
-            F.col("a.rl") == F.col("via"),
-            "left",
-        )
+    by_record = by_key = checkpointed(edges)
+    labels = checkpointed(by_record.select("record_id").distinct().withColumn("label", F.col("record_id")))
+    for round_no in range(1, max_rounds + 1):
+        tagged = by_record.join(labels, "record_id")
+        key_min = tagged.groupBy("key").agg(F.min("label").alias("kl"))
+        rec_min = by_key.join(key_min, "key").groupBy("record_id").agg(F.min("kl").alias("rl"))
+        jumps = rec_min.select(F.col("record_id").alias("via"), F.col("rl").alias("jump"))
+        hop = rec_min.join(jumps, F.col("rl") == F.col("via"), "left")
         new = hop.select("record_id", F.least("rl", F.coalesce("jump", "rl")).alias("label"))
-        moved = new.join(labels.withColumnRenamed("label", "old"), "record_id").select(
-            "record_id", "label", (F.col("label") < F.col("old")).alias("_moved")
-        ).checkpoint(eager=True)
+        moved = checkpointed(
+            new.join(labels.withColumnRenamed("label", "old"), "record_id").select(
+                "record_id", "label", (F.col("label") < F.col("old")).alias("_moved")
+            )
+        )
         labels = moved.select("record_id", "label")
+        log.info("component round %d done", round_no)
         if moved.where("_moved").isEmpty():
             return labels
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from masquerade.functions.fakes import Vocabulary
+from masquerade.operators.materialize import checkpointed
 from masquerade.operators.numbering import number_rows
 from masquerade.operators.pseudonymize import FAKES, IDENTITY, distinct_identities, with_fakes
 
@@ -95,7 +96,7 @@ def rotation_additions(mapping: DataFrame, vocab: Vocabulary, key: bytes | str,
 
 def append_to_mapping(additions: DataFrame, path: str) -> int:
     """Append rows to a mapping folder without touching existing files; returns rows added."""
-    staged = additions.select(*MAPPING_COLUMNS).checkpoint(eager=True)
+    staged = checkpointed(additions.select(*MAPPING_COLUMNS))
     added = staged.count()
     if added:
         staged.write.mode("append").parquet(path)

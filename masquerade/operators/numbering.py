@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from masquerade.functions.keyed import encode_fields
+from masquerade.operators.materialize import checkpointed
 
 _KEY = "_nr_key"
 _HASH = "_nr_hash"
@@ -144,7 +145,7 @@ def number_rows(
     )
     order = [F.col(_HASH), F.col(_KEY)] + [F.col(c).asc_nulls_first() for c in order_cols]
     order.append(F.col(_TIE))
-    ranged = staged.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint(eager=True)
+    ranged = checkpointed(staged.repartitionByRange(*order).sortWithinPartitions(*order))
 
     summary = ranged.select(_KEY).mapInPandas(_summarize, _SUMMARY).collect()
     carries = _carries(summary)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from masquerade.functions.dates import parse_load_date
 from masquerade.functions.fakes import Vocabulary
 from masquerade.operators import pseudonymize as ps
+from masquerade.operators.materialize import checkpointed
 from masquerade.operators.numbering import number_rows
 from masquerade.sources.files import RELEASE_COLUMNS, read_parquet, write_csv
 from masquerade.sources.landing import read_landed_csv
@@ -63,7 +64,7 @@ def run_pseudonymize_job(
     malformed file fails the run with the output folder untouched.
     """
     check_paths(input_path, output_path)
-    records = read_landed_csv(spark, input_path).checkpoint(eager=True)
+    records = checkpointed(read_landed_csv(spark, input_path))
     dropped = sum(r["dropped"] for r in null_key_drops(records).collect())
     log.info("dropped %d rows with a NULL identity part", dropped)
     release = ps.pseudonymize(records, vocab, key=key)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from masquerade.operators import profiles
+from masquerade.operators.materialize import checkpointed
 from masquerade.plans.common import read_table, work_folder
 from masquerade.sources import landing
 
@@ -21,8 +22,8 @@ def validate_landed_files(spark: SparkSession, files: DataFrame, out: str) -> Da
     ``out/report`` one row per file.  The parse is checkpointed so the three
     writes share it.  Returns the report as written.
     """
-    parsed = landing.parse_files(files).checkpoint(eager=True)
-    report = landing.validation_report(files, parsed).checkpoint(eager=True)
+    parsed = checkpointed(landing.parse_files(files))
+    report = checkpointed(landing.validation_report(files, parsed))
     landing.accepted_records(parsed, report).write.mode("overwrite").parquet(f"{out}/accepted")
     parsed.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{out}/quarantine")
     report.write.mode("overwrite").parquet(f"{out}/report")
@@ -40,7 +41,7 @@ def csv_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     both, read back.
     """
     out = work_folder(spark, "records")
-    parsed = landing.parse_files(_files(spark, folder)).checkpoint(eager=True)
+    parsed = checkpointed(landing.parse_files(_files(spark, folder)))
     parsed.where("reason IS NULL").write.mode("overwrite").parquet(f"{out}/good")
     parsed.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/good").unionByName(spark.read.parquet(f"{out}/quarantine"))

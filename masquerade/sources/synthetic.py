@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from masquerade.functions.fakes import Vocabulary, fake_address, fake_first_name, fake_last_name
 from masquerade.functions.keyed import draw
+from masquerade.operators.materialize import checkpointed
 from masquerade.operators.pseudonymize import IDENTITY
 from masquerade.sources.files import CUSTOMER_COLUMNS, MAX_RECORDS_PER_FILE, read_csv, write_csv
 
@@ -149,8 +150,8 @@ def fitted_synth_customers(
     pending = spark.range(int(n))
     done = None
     for attempt in range(max_attempts):
-        rows = draw_rows(pending, attempt).checkpoint(eager=True)
-        clash = rows.join(real, on=list(IDENTITY), how="left_semi").select("id").checkpoint(eager=True)
+        rows = checkpointed(draw_rows(pending, attempt))
+        clash = checkpointed(rows.join(real, on=list(IDENTITY), how="left_semi").select("id"))
         ok = rows.join(clash, on="id", how="left_anti")
         done = ok if done is None else done.unionByName(ok)
         if clash.isEmpty():
