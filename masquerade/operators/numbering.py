@@ -13,6 +13,12 @@ The sorted rows are checkpointed once into the session's checkpoint folder,
 which fixes their placement for both passes and cuts the lineage, so a lost
 executor costs a re-read rather than a re-sort.
 
+Both passes cost more than a plain window, so :func:`number_rows` first
+measures the largest group with a frequent-items sketch (fixed memory, one
+scan of the group columns).  When that group fits one task comfortably
+(``spark.masquerade.numbering.maxGroupRows``, 2,000,000 rows by default) the
+plain window is used; otherwise the range-partitioned path.
+
 Rows that tie on (group, order columns) may receive their numbers in any order;
 callers choose order columns so that such rows are identical in their output.
 """
@@ -26,11 +32,16 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from masquerade.functions.keyed import encode_fields
 from masquerade.operators.materialize import checkpointed
 
+MAX_GROUP_ROWS_CONF = "spark.masquerade.numbering.maxGroupRows"
+MAX_GROUP_ROWS = 2_000_000
+_SKETCH_ITEMS = 10_000
+
 _KEY = "_nr_key"
 _HASH = "_nr_hash"
 _TIE = "_nr_tie"
@@ -123,17 +134,48 @@ def _numberer(carries: dict[int, tuple[str, int]], name: str, drop: list[str]):
     return number
 
 
+def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
+    """Estimated row count of the largest group, from a bounded frequent-items sketch."""
+    key = encode_fields(*[F.col(c).cast("string") for c in group_cols])
+    top = df.select(key.alias("_k")).agg(F.expr(f"approx_top_k(_k, 1, {_SKETCH_ITEMS})").alias("t"))
+    found = top.first()["t"]
+    return int(found[0]["count"]) if found else 0
+
+
 def number_rows(
     df: DataFrame,
     group_cols: Sequence[str],
     order_cols: Sequence[str] = (),
     name: str = "rowNumber",
+    strategy: str = "auto",
 ) -> DataFrame:
     """Add ``name`` INT numbering each group's rows 1..k in ``order_cols`` order (NULLs first).
 
     NULL group values form groups of their own.  The result has the input's
-    columns followed by ``name``.
+    columns followed by ``name``.  ``strategy`` is ``auto`` (decide by the
+    largest group), ``window`` or ``range``.
     """
+    if strategy not in ("auto", "window", "range"):
+        raise ValueError("strategy must be 'auto', 'window' or 'range'")
+    if strategy == "auto":
+        limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_CONF, str(MAX_GROUP_ROWS)))
+        strategy = "window" if largest_group(df, group_cols) <= limit else "range"
+    if strategy == "window":
+        return number_rows_by_window(df, group_cols, order_cols, name)
+    return number_rows_by_range(df, group_cols, order_cols, name)
+
+
+def number_rows_by_window(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                          name: str = "rowNumber") -> DataFrame:
+    """One shuffle by group and a sort within it; every group goes to a single task."""
+    order = [F.col(c).asc_nulls_first() for c in order_cols] or [F.lit(1)]
+    spec = Window.partitionBy(*[F.col(c) for c in group_cols] or [F.lit(1)]).orderBy(*order)
+    return df.withColumn(name, F.row_number().over(spec).cast("int"))
+
+
+def number_rows_by_range(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
+                         name: str = "rowNumber") -> DataFrame:
+    """Range-partitioned numbering that splits even one hot group over many tasks."""
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
         raise RuntimeError("number_rows needs a checkpoint folder (spark.checkpoint.dir)")
