@@ -19,14 +19,23 @@ BATCH = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace partition ``batch_id`` of the table at ``path`` with ``df``."""
-    (
-        df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(path)
-    )
+    """Replace partition ``batch_id`` of the table at ``path`` with ``df``.
+
+    An empty batch writes nothing: a partitioned write of no rows would leave a
+    schema-only file at the table root, outside every partition.  A replayed
+    batch is empty exactly when its first attempt was, so nothing is lost.
+    """
+    rows = df.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).persist()
+    try:
+        if not rows.isEmpty():
+            (
+                rows.write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(BATCH)
+                .parquet(path)
+            )
+    finally:
+        rows.unpersist()
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
