@@ -53,25 +53,31 @@ def link_keys(records: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(record_id, label): the smallest record_id of each record's component."""
-    by_record = by_key = checkpointed(edges)
-    labels = checkpointed(by_record.select("record_id").distinct().withColumn("label", F.col("record_id")))
+    """(record_id, label): the smallest record_id of each record's component.
+
+    Each edge carries its record's current label, so a round needs no join
+    with the previous labels: the old label travels with the edges.
+    """
+    edges = checkpointed(edges)
+    tagged = edges.withColumn("label", F.col("record_id"))
     for round_no in range(1, max_rounds + 1):
-        tagged = by_record.join(labels, "record_id")
         key_min = tagged.groupBy("key").agg(F.min("label").alias("kl"))
-        rec_min = by_key.join(key_min, "key").groupBy("record_id").agg(F.min("kl").alias("rl"))
-        jumps = rec_min.select(F.col("record_id").alias("via"), F.col("rl").alias("jump"))
-        hop = rec_min.join(jumps, F.col("rl") == F.col("via"), "left")
-        new = hop.select("record_id", F.least("rl", F.coalesce("jump", "rl")).alias("label"))
-        moved = checkpointed(
-            new.join(labels.withColumnRenamed("label", "old"), "record_id").select(
-                "record_id", "label", (F.col("label") < F.col("old")).alias("_moved")
+        per_record = tagged.join(key_min, "key").groupBy("record_id").agg(
+            F.min("kl").alias("rl"), F.min("label").alias("old")
+        )
+        jumps = per_record.select(F.col("record_id").alias("via"), F.col("rl").alias("jump"))
+        hop = per_record.join(jumps, F.col("rl") == F.col("via"), "left")
+        labels = checkpointed(
+            hop.select(
+                "record_id",
+                F.least("rl", F.coalesce("jump", "rl")).alias("label"),
+                (F.least("rl", F.coalesce("jump", "rl")) < F.col("old")).alias("_moved"),
             )
         )
-        labels = moved.select("record_id", "label")
         log.info("component round %d done", round_no)
-        if moved.where("_moved").isEmpty():
-            return labels
+        if labels.where("_moved").isEmpty():
+            return labels.select("record_id", "label")
+        tagged = checkpointed(edges.join(labels.select("record_id", "label"), "record_id"))
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 

@@ -134,12 +134,15 @@ def address_parts(df: DataFrame) -> DataFrame:
 
 
 def k_anonymity_profile(df: DataFrame) -> DataFrame:
-    """Class sizes of (birth date, state, ZIP) counted in distinct identities."""
-    parts = parse_address(F.col("address"))
-    keyed = drop_null_identities(df).select(
-        "dateOfBirth", parts["state"].alias("state"), parts["zip"].alias("zip"), *IDENTITY
-    ).distinct()
-    classes = keyed.groupBy("dateOfBirth", "state", "zip").agg(F.count(F.lit(1)).alias("s"))
+    """Class sizes of (birth date, state, ZIP) counted in distinct identities.
+
+    Rows are first reduced to distinct (birth date, identity) pairs, so each
+    address is parsed once per pair rather than once per record.
+    """
+    pairs = drop_null_identities(df).select("dateOfBirth", *IDENTITY).distinct()
+    parsed = with_address_parts(pairs)
+    classes = parsed.groupBy("dateOfBirth", F.col("_addr.state").alias("state"),
+                             F.col("_addr.zip").alias("zip")).agg(F.count(F.lit(1)).alias("s"))
     sizes = classes.groupBy(F.col("s").alias("class_size")).agg(F.count(F.lit(1)).alias("classes"))
     return sizes.select(
         "class_size", "classes", (F.col("class_size") * F.col("classes")).alias("identities")
@@ -148,9 +151,12 @@ def k_anonymity_profile(df: DataFrame) -> DataFrame:
 
 def unique_quasi_identifiers(df: DataFrame) -> DataFrame:
     """Records whose (birth date, ZIP) belongs to exactly one identity across the table."""
-    zip_code = parse_address(F.col("address"))["zip"]
-    rows = drop_null_identities(df).select("record_id", "dateOfBirth", zip_code.alias("zip"), *IDENTITY)
-    rows = rows.where(F.col("dateOfBirth").isNotNull() & F.col("zip").isNotNull())
+    rows = drop_null_identities(df).where(F.col("dateOfBirth").isNotNull()).select(
+        "record_id", "dateOfBirth", *IDENTITY
+    ).distinct()
+    rows = with_address_parts(rows).select(
+        "record_id", "dateOfBirth", F.col("_addr.zip").alias("zip"), *IDENTITY
+    ).where(F.col("zip").isNotNull())
     people = rows.select("dateOfBirth", "zip", *IDENTITY).distinct()
     unique = people.groupBy("dateOfBirth", "zip").agg(F.count(F.lit(1)).alias("n")).where("n = 1")
     return (
