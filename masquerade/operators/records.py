@@ -15,6 +15,7 @@ from masquerade.functions.dates import (
     parse_load_date,
     utc_date,
 )
+from masquerade.operators.numbering import number_rows
 
 LATE_AFTER_DAYS = 2
 
@@ -112,7 +113,10 @@ def redelivered(df: DataFrame, key: str = "record_id", ts: str = "loaded_at") ->
     rows = df.distinct()
 
     def differs(c: str) -> Column:
-        return (F.countDistinct(c) + F.max(F.col(c).isNull().cast("int"))) > 1
+        # min, max and counts are partial aggregates: no per-column distinct, no row expansion
+        spread = F.coalesce(F.min(c) != F.max(c), F.lit(False))
+        some_null = (F.count(c) > 0) & (F.count(c) < F.count(F.lit(1)))
+        return spread | some_null
 
     agg = rows.groupBy(key).agg(
         F.count(F.lit(1)).alias("deliveries"),
@@ -142,14 +146,14 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
 
     ``DataFrame.sample`` depends on how rows fall into partitions; here the
     decision is a hash, so the same seed gives the same sample on any
-    cluster.  Identical rows are told apart by their copy number, which needs
-    one shuffle on the full row; groups of identical rows are small.
+    cluster.  Identical rows are told apart by their copy number, given by the
+    skew-safe numbering, so even a row repeated millions of times is numbered
+    by many tasks.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     cols = df.columns
-    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    copies = number_rows(df, cols, (), name="_copy")
     h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols], F.col("_copy"))
-    u = (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
+    u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
     return copies.where(u < F.lit(fraction)).select(*cols)
