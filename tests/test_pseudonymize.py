@@ -1,4 +1,4 @@
-"""The pseudonymization contract, rule by rule, on small tables built here.
+"""The pseudonymization rules, one by one, on small tables built here.
 
 All names, addresses and dates below are made up for the tests.
 """
