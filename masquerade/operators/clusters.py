@@ -56,7 +56,8 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
     """(record_id, label): the smallest record_id of each record's component.
 
     Each edge carries its record's current label, so a round needs no join
-    with the previous labels: the old label travels with the edges.
+    with the previous labels: the old label travels with the edges.  Edges
+    and labels are checkpointed, so every round starts from stored tables.
     """
     edges = checkpointed(edges)
     tagged = edges.withColumn("label", F.col("record_id"))
@@ -77,7 +78,7 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         log.info("component round %d done", round_no)
         if labels.where("_moved").isEmpty():
             return labels.select("record_id", "label")
-        tagged = checkpointed(edges.join(labels.select("record_id", "label"), "record_id"))
+        tagged = edges.join(labels.select("record_id", "label"), "record_id")
     raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
