@@ -115,3 +115,27 @@ def fake_collisions(mapping: DataFrame) -> DataFrame:
         .groupBy(*FAKES).agg(F.count(F.lit(1)).alias("identities"))
         .where(F.col("identities") >= 2)
     )
+
+
+def cluster_release_consistency(release: DataFrame) -> DataFrame:
+    """One row judging a cluster release: one fake triple per cluster and rowNumbers 1..k."""
+    per = release.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("k"),
+        F.countDistinct("firstName", "lastName", "address").alias("fakes"),
+        F.min("rowNumber").alias("lo"),
+        F.max("rowNumber").alias("hi"),
+        F.countDistinct("rowNumber").alias("numbers"),
+    )
+    summary = per.agg(
+        F.count(F.lit(1)).alias("clusters"),
+        F.sum("k").alias("rows"),
+        F.max("fakes").alias("fakes_per_cluster_max"),
+        F.min(((F.col("lo") == 1) & (F.col("hi") == F.col("k")) & (F.col("numbers") == F.col("k")))
+              .cast("int")).alias("_ok"),
+    )
+    return summary.select(
+        "clusters",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("fakes_per_cluster_max", F.lit(0)).cast("bigint").alias("fakes_per_cluster_max"),
+        F.coalesce(F.col("_ok") == 1, F.lit(True)).alias("rownumber_ok"),
+    ).withColumn("ok", (F.col("fakes_per_cluster_max") <= 1) & F.col("rownumber_ok"))

@@ -232,3 +232,30 @@ def split_merchants(retailers: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     bad = retailers.where(~valid).withColumn("reason", F.lit("invalid_id"))
     return good, bad
+
+
+def reidentification_risk(df: DataFrame) -> DataFrame:
+    """Per load date: released rows and how many carry a (birth date, ZIP) held by one identity.
+
+    Those rows single a person out even after pseudonymization, so their share
+    per load date tracks the re-identification risk of each day's release.
+    Uniqueness is judged over the whole table.
+    """
+    released = drop_null_identities(df).select(
+        parse_load_date(F.col("etl_date")).alias("load_date"), "dateOfBirth", *IDENTITY
+    )
+    pairs = released.where(F.col("dateOfBirth").isNotNull()).select("dateOfBirth", *IDENTITY).distinct()
+    zips = with_address_parts(pairs).select("dateOfBirth", F.col("_addr.zip").alias("zip"), *IDENTITY)
+    unique = (
+        zips.where(F.col("zip").isNotNull())
+        .groupBy("dateOfBirth", "zip").agg(F.count(F.lit(1)).alias("n"))
+        .where("n = 1").select("dateOfBirth", "zip", F.lit(True).alias("_unique"))
+    )
+    flagged_pairs = zips.join(unique, ["dateOfBirth", "zip"], "left").select(
+        "dateOfBirth", *IDENTITY, F.coalesce("_unique", F.lit(False)).alias("_unique")
+    )
+    rows = released.join(flagged_pairs, ["dateOfBirth", *IDENTITY], "left")
+    return rows.groupBy("load_date").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.coalesce(F.col("_unique"), F.lit(False)).cast("long")).alias("unique_rows"),
+    ).withColumn("unique_share", F.col("unique_rows") / F.col("rows"))

@@ -110,3 +110,8 @@ def row_count_check(spark: SparkSession, folder: str) -> DataFrame:
     recs = _records(spark, folder)
     expected = recs.select(F.countDistinct("record_id")).first()[0]
     return check_count(recs, expected)
+
+
+def release_reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """Per load date, the share of released rows whose birth date and ZIP single out a person."""
+    return profiles.reidentification_risk(_records(spark, folder))

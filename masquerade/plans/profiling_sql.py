@@ -287,3 +287,14 @@ FROM q JOIN pseudonym_map m USING (fakeFirstName, fakeLastName, fakeAddress)
 """
 
 RELEASE_PARQUET_EXPORT_SQL = f"SELECT *, '01/05/2024' AS etl_date FROM ({PSEUDONYMIZE_RECORDS_SQL})"
+
+RELEASE_REIDENTIFICATION_RISK_SQL = f"""
+WITH r AS (SELECT *, {LOAD_DATE} AS load_date FROM {_PARSED} x WHERE {COMPLETE_IDENTITY}),
+u AS (SELECT dateOfBirth, zip FROM (SELECT DISTINCT dateOfBirth, zip, firstName, lastName, address FROM r
+                                   WHERE dateOfBirth IS NOT NULL AND zip IS NOT NULL)
+      GROUP BY ALL HAVING count(*) = 1),
+f AS (SELECT r.load_date, (r.dateOfBirth, r.zip) IN (SELECT (dateOfBirth, zip) FROM u) AS is_unique FROM r)
+SELECT load_date, count(*) AS rows, count(*) FILTER (WHERE coalesce(is_unique, false)) AS unique_rows,
+       count(*) FILTER (WHERE coalesce(is_unique, false)) / count(*) AS unique_share
+FROM f GROUP BY load_date
+"""

@@ -120,3 +120,12 @@ def test_match_model_beats_the_quality_bound(spark):
     pos, neg = merged[merged.same_person == 1].score, merged[merged.same_person == 0].score
     auc = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg) / (len(pos) * len(neg))
     assert auc >= 0.95
+
+
+def test_cluster_release_is_consistent(spark):
+    path = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    (row,) = linkage.cluster_release_consistency(spark, path).collect()
+    recs = pd.read_parquet(f"{path}/customer_records.parquet")
+    complete = recs.dropna(subset=["firstName", "lastName", "address"])
+    assert row.ok and row.rownumber_ok and row.fakes_per_cluster_max == 1
+    assert row.rows == len(complete)
