@@ -74,32 +74,65 @@ def null_key_split_stream(stream: DataFrame, clean: str, quarantine: str, checkp
     return run_until_caught_up(stream.writeStream.foreachBatch(split), checkpoint)
 
 
+def _new_keys_only(table: DataFrame) -> DataFrame:
+    """Keys of an update-mode batch seen for the first time in this very batch.
+
+    ``current_timestamp()`` is the micro-batch's timestamp, the same for every
+    row of a batch and again on a replay, so a key whose first and last batch
+    timestamps agree first appeared in the batch being written.
+    """
+    return table.where(F.col("_first_batch") == F.col("_last_batch"))
+
+
 def dedup_stream(stream: DataFrame, sink: str, checkpoint: str):
-    """Pass each record id on once: its first delivery, ties to the lowest values."""
-    schema = stream.schema
+    """Pass each record id on once: its first delivery, ties to the lowest values.
 
-    def first_time(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        firsts = pick_delivery(batch, latest=False)
-        seen = earlier(spark, sink, schema, batch_id).select("record_id")
-        write_batch(firsts.join(seen, "record_id", "left_anti"), sink, batch_id)
+    A streaming aggregation keeps, per record id, the lowest (arrival, values)
+    struct and the first and last batch that touched it, in Spark's state
+    store, so a batch costs work in proportion to its own size.  Each batch
+    writes the record ids that first appeared in it.
+    """
+    cols = stream.columns
+    rest = [c for c in cols if c not in ("record_id", "loaded_at")]
+    state = stream.withColumn("_batch", F.current_timestamp()).groupBy("record_id").agg(
+        F.min(F.struct(F.col("loaded_at"), *[F.col(c) for c in rest])).alias("_best"),
+        F.min("_batch").alias("_first_batch"),
+        F.max("_batch").alias("_last_batch"),
+    )
 
-    return run_until_caught_up(stream.writeStream.foreachBatch(first_time), checkpoint)
+    def emit(table: DataFrame, batch_id: int) -> None:
+        first = _new_keys_only(table)
+        write_batch(first.select(*[F.col(c) if c == "record_id" else F.col(f"_best.{c}") for c in cols]),
+                    sink, batch_id)
+
+    writer = state.writeStream.outputMode("update").foreachBatch(emit)
+    return run_until_caught_up(writer, checkpoint)
 
 
 def first_seen_stream(stream: DataFrame, sink: str, checkpoint: str):
-    """Emit each complete identity once, with its first arrival time and record id."""
-    first = F.min(F.struct("loaded_at", "record_id"))
+    """Emit each complete identity once, with its first arrival time and record id.
 
-    def new_identities(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        per = ps.drop_null_identities(batch).groupBy(*ps.IDENTITY).agg(first.alias("_f")).select(
-            *ps.IDENTITY, F.col("_f.loaded_at").alias("first_loaded"), F.col("_f.record_id").alias("first_record_id")
+    Per identity, Spark's state store keeps the earliest (arrival, record id)
+    and the first and last batch that touched it; each batch writes the
+    identities that first appeared in it.
+    """
+    rows = ps.drop_null_identities(stream).withColumn("_batch", F.current_timestamp())
+    state = rows.groupBy(*ps.IDENTITY).agg(
+        F.min(F.struct("loaded_at", "record_id")).alias("_first"),
+        F.min("_batch").alias("_first_batch"),
+        F.max("_batch").alias("_last_batch"),
+    )
+
+    def emit(table: DataFrame, batch_id: int) -> None:
+        first = _new_keys_only(table).select(
+            *ps.IDENTITY,
+            F.col("_first.loaded_at").alias("first_loaded"),
+            F.col("_first.record_id").alias("first_record_id"),
         )
-        seen = earlier(spark, sink, per.schema, batch_id).select(*ps.IDENTITY)
-        write_batch(per.join(seen, list(ps.IDENTITY), "left_anti"), sink, batch_id)
+        write_batch(first, sink, batch_id)
 
-    return run_until_caught_up(stream.writeStream.foreachBatch(new_identities), checkpoint)
+    writer = state.writeStream.outputMode("update").foreachBatch(emit)
+    return run_until_caught_up(writer, checkpoint)
 
 
 def identity_counts_stream(stream: DataFrame, sink: str, checkpoint: str, share: float = 0.01):
