@@ -3,7 +3,11 @@
 Command line::
 
     spark-submit -m masquerade.plans.job --input LANDING_FOLDER --output RELEASE_FOLDER \\
-        --vocab FAKE_VOCAB_PARQUET [--key-file FILE]
+        --vocab FAKE_VOCAB_PARQUET [--key-file FILE] [--generate N --seed S]
+
+``--generate N`` first fills the input folder with N synthetic customers
+stamped with today's load date, for trying the job without real data; it
+refuses a folder that already exists, so real input is never replaced.
 
 The key is read from ``--key-file`` or the ``MASQUERADE_KEY`` environment
 variable; the job refuses to run without one.  The key pads are hidden from
@@ -13,6 +17,7 @@ plan text through ``spark.sql.redaction.string.regex``.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import logging
 import os
 import posixpath
@@ -29,6 +34,7 @@ from masquerade.operators.materialize import checkpointed
 from masquerade.operators.numbering import number_rows
 from masquerade.sources.files import RELEASE_COLUMNS, read_parquet, write_csv
 from masquerade.sources.landing import read_landed_csv
+from masquerade.sources.synthetic import generate_dataset
 
 log = logging.getLogger("masquerade.job")
 
@@ -122,6 +128,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--output", "-o", required=True, help="release folder, overwritten")
     parser.add_argument("--vocab", required=True, help="Parquet table of fake words (kind, pos, word)")
     parser.add_argument("--key-file", help="file holding the secret key")
+    parser.add_argument("--generate", type=int, help="first write this many synthetic customers as input")
+    parser.add_argument("--seed", type=int, default=0, help="seed of the synthetic customers")
     args = parser.parse_args(argv)
     key = _key_from(args)
     spark = (
@@ -130,9 +138,21 @@ def main(argv: list[str] | None = None) -> int:
         .getOrCreate()
     )
     vocab = Vocabulary.from_table(read_parquet(spark, args.vocab))
+    if args.generate:
+        check_paths(args.input, args.output)
+        generate_input(spark, vocab, args.input, args.generate, args.seed)
     return run_pseudonymize_job(spark, args.input, args.output, vocab, key)
 
 
+def generate_input(spark: SparkSession, vocab: Vocabulary, path: str, n: int, seed: int) -> None:
+    """Write ``n`` synthetic customers stamped with today's load date into a new folder ``path``."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path):
+        raise SystemExit(f"{path} exists; --generate only fills a new folder")
+    today = dt.date.today()
+    generate_dataset(spark, vocab, path, n=n, seed=seed, as_of=today, etl_date=today.strftime("%d/%m/%Y"))
+
+
 if __name__ == "__main__":
     logging.basicConfig(level=logging.INFO)
     sys.exit(main())
