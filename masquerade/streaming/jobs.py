@@ -156,20 +156,35 @@ def identity_counts_stream(stream: DataFrame, sink: str, checkpoint: str, share:
 
 
 _STATE = (
-    StructType().add("load_date", DateType()).add("identity", StringType()).add("on_time", BooleanType())
-    .add("rows", LongType()).add("max_loaded", TimestampType())
+    StructType().add("identity", StringType()).add("on_time", BooleanType()).add("rows", LongType())
+    .add("load_date", DateType())
 )
+_DATES = StructType().add("load_date", DateType()).add("max_loaded", TimestampType())
 _COUNTS = StructType().add("load_date", DateType()).add("rows", LongType()).add("identities", LongType())
 
 
-def _emit_closed(spark, counts: str, state: str, batch_id: int, days: int, flush: bool) -> None:
-    upto = read_table(spark, state, _STATE).where(F.col("batch_id") <= batch_id)
+def _emit_closed(spark, counts: str, dates: str, state: str, batch_id: int, days: int, flush: bool) -> None:
+    """Write the counts of every date that closed by batch ``batch_id`` and was not emitted before.
+
+    The per-batch date summary is tiny, so choosing the closing dates reads
+    little; the state is partitioned by load date, so only their partitions
+    are read.
+    """
+    seen = read_table(spark, dates, _DATES).where(F.col("batch_id") <= batch_id)
     emitted = earlier(spark, counts, _COUNTS, batch_id).select("load_date")
-    pending = upto.join(emitted, "load_date", "left_anti")
+    candidates = seen.select("load_date").distinct().join(emitted, "load_date", "left_anti")
     if not flush:
-        clock = upto.select(F.max("max_loaded")).scalar()
-        pending = pending.where(F.date_add(F.col("load_date"), days).cast("timestamp") <= clock)
-    final = pending.where("on_time").groupBy("load_date").agg(
+        clock = seen.select(F.max("max_loaded")).first()[0]
+        if clock is None:
+            return
+        candidates = candidates.where(F.date_add(F.col("load_date"), days).cast("timestamp") <= F.lit(clock))
+    closing = [r.load_date for r in candidates.collect()]
+    if not closing:
+        return
+    rows = read_table(spark, state, _STATE).where(
+        F.col("load_date").isin(closing) & (F.col("batch_id") <= batch_id)
+    )
+    final = rows.where("on_time").groupBy("load_date").agg(
         F.sum("rows").alias("rows"), F.countDistinct("identity").alias("identities")
     )
     write_batch(final, counts, batch_id)
@@ -181,10 +196,13 @@ def load_counts_stream(stream: DataFrame, counts: str, late: str, state: str, ch
 
     A row is on time when it arrives before midnight UTC ``days`` days after
     its load date; other rows go to the ``late`` side output.  Partial counts
-    and (load date, identity) pairs accumulate in ``state``, one partition per
-    batch.  A date closes when the arrivals seen so far pass its closing time;
-    dates still open when the input ends are emitted by :func:`flush_load_counts`.
+    per (load date, identity) accumulate in ``state``, partitioned by load date
+    and batch, beside a small per-batch summary of dates and arrival times.  A
+    date closes when the arrivals seen so far pass its closing time; dates
+    still open when the input ends are emitted by :func:`flush_load_counts`.
     """
+    dates = f"{state}/_dates"
+    partials = f"{state}/partials"
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -195,20 +213,23 @@ def load_counts_stream(stream: DataFrame, counts: str, late: str, state: str, ch
         complete = F.col("firstName").isNotNull() & F.col("lastName").isNotNull() & F.col("address").isNotNull()
         identity = F.when(complete, F.to_json(F.array(*[F.col(c) for c in ps.IDENTITY])))
         partial = dated.groupBy("load_date", identity.alias("identity"), "on_time").agg(
-            F.count(F.lit(1)).alias("rows"), F.max("loaded_at").alias("max_loaded")
+            F.count(F.lit(1)).alias("rows")
         )
-        write_batch(partial, state, batch_id)
+        write_batch(partial, partials, batch_id, partition_by=("load_date",))
+        summary = dated.groupBy("load_date").agg(F.max("loaded_at").alias("max_loaded"))
+        write_batch(summary, dates, batch_id)
         dated.unpersist()
-        _emit_closed(spark, counts, state, batch_id, days, flush=False)
+        _emit_closed(spark, counts, dates, partials, batch_id, days, flush=False)
 
     return run_until_caught_up(stream.writeStream.foreachBatch(step), checkpoint)
 
 
 def flush_load_counts(spark, counts: str, state: str, days: int = ON_TIME_DAYS) -> None:
     """Emit every date not yet emitted, once the input is known to be complete."""
-    last = read_table(spark, state, _STATE).select(F.max("batch_id")).first()[0]
+    dates = f"{state}/_dates"
+    last = read_table(spark, dates, _DATES).select(F.max("batch_id")).first()[0]
     if last is not None:
-        _emit_closed(spark, counts, state, last + 1, days, flush=True)
+        _emit_closed(spark, counts, dates, f"{state}/partials", last + 1, days, flush=True)
 
 
 def load_counts(spark, counts: str, late: str) -> DataFrame:

@@ -18,9 +18,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Replace partition ``batch_id`` of the table at ``path`` with ``df``.
 
+    ``partition_by`` adds leading partition columns, so readers can prune by
+    them as well as by batch.
+
     An empty batch writes nothing: a partitioned write of no rows would leave a
     schema-only file at the table root, outside every partition.  A replayed
     batch is empty exactly when its first attempt was, so nothing is lost.
@@ -31,7 +34,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
             (
                 rows.write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH)
+                .partitionBy(*partition_by, BATCH)
                 .parquet(path)
             )
     finally:
