@@ -298,3 +298,8 @@ SELECT load_date, count(*) AS rows, count(*) FILTER (WHERE coalesce(is_unique, f
        count(*) FILTER (WHERE coalesce(is_unique, false)) / count(*) AS unique_share
 FROM f GROUP BY load_date
 """
+
+RETURNING_IDENTITIES_SQL = f"""
+SELECT load_date, identities, CAST(identities - new AS DOUBLE) AS approx_returning
+FROM ({LOAD_CHANGE_SUMMARY_SQL})
+"""
