@@ -9,6 +9,7 @@ ended, and every output is exactly-once (see :mod:`masquerade.streaming.sinks`).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -285,19 +286,55 @@ def landing_validation_stream(files: DataFrame, out: str, checkpoint: str):
     return run_until_caught_up(files.writeStream.foreachBatch(validate), checkpoint)
 
 
-def current_records_stream(stream: DataFrame, updates: str, checkpoint: str):
-    """Upsert arriving deliveries by record id into a merge-on-read table.
+def current_records_stream(stream: DataFrame, table: str, checkpoint: str, compact_every: int = 10):
+    """Upsert arriving deliveries by record id into a log-structured current table.
 
-    Each batch writes its winning delivery per record id; :func:`current_table`
-    folds all batches, so a later delivery replaces an earlier one.
+    Each batch writes its winning delivery per record id under
+    ``table/updates``; every ``compact_every`` batches the table is folded into
+    a snapshot under ``table/snapshot``, so reading the current table costs one
+    snapshot plus at most ``compact_every`` recent batches.
     """
+    schema = stream.schema
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(pick_delivery(batch, latest=True), updates, batch_id)
+        write_batch(pick_delivery(batch, latest=True), f"{table}/updates", batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_current(batch.sparkSession, table, schema, batch_id)
 
     return run_until_caught_up(stream.writeStream.foreachBatch(upsert), checkpoint)
 
 
-def current_table(spark, updates: str, schema: StructType) -> DataFrame:
-    """The current records: per record id, the latest delivery over every batch."""
-    return pick_delivery(read_table(spark, updates, schema).drop("batch_id"), latest=True)
+def _snapshots(spark, table: str, schema: StructType) -> DataFrame:
+    full = StructType([*schema.fields]).add("upto", LongType())
+    try:
+        return spark.read.schema(full).parquet(f"{table}/snapshot")
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
+def current_table(spark, table: str, schema: StructType, upto: int | None = None) -> DataFrame:
+    """The current records: per record id, the latest delivery, as of batch ``upto`` (default: all)."""
+    snapshots = _snapshots(spark, table, schema)
+    if upto is not None:
+        snapshots = snapshots.where(F.col("upto") <= upto)
+    base_upto = snapshots.select(F.max("upto")).first()[0]
+    updates = read_table(spark, f"{table}/updates", schema)
+    if upto is not None:
+        updates = updates.where(F.col("batch_id") <= upto)
+    if base_upto is None:
+        return pick_delivery(updates.drop("batch_id"), latest=True)
+    base = snapshots.where(F.col("upto") == base_upto).drop("upto")
+    recent = updates.where(F.col("batch_id") > base_upto).drop("batch_id")
+    return pick_delivery(base.unionByName(recent), latest=True)
+
+
+def compact_current(spark, table: str, schema: StructType, upto: int) -> None:
+    """Fold the snapshot and updates up to batch ``upto`` into snapshot ``upto``; rerunning rewrites it."""
+    merged = current_table(spark, table, schema, upto=upto)
+    (
+        merged.withColumn("upto", F.lit(int(upto)).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("upto")
+        .parquet(f"{table}/snapshot")
+    )

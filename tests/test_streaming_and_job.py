@@ -99,3 +99,18 @@ def test_job_fails_before_writing_and_succeeds_on_good_files(spark, scratch, sf0
     assert sorted(os.listdir(out)) == before
     with pytest.raises(ValueError):
         run_pseudonymize_job(spark, f"{scratch}/in", f"{scratch}/in/release", vocab, "k")
+
+
+def test_current_table_compacts_and_keeps_latest(spark, scratch):
+    arrivals = f"{scratch}/arrivals"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    for day, first in ((2, "v1"), (3, "v2"), (4, "v3")):
+        land(spark, arrivals, [rec(1, first, day), rec(day, "other", day)])
+    jobs.current_records_stream(jobs.record_stream(spark, arrivals, schema), f"{scratch}/t",
+                                f"{scratch}/ck", compact_every=2)
+    assert os.path.isdir(f"{scratch}/t/snapshot/upto=1")
+    current = {r.record_id: r.firstName for r in jobs.current_table(spark, f"{scratch}/t", schema).collect()}
+    assert current == {1: "v3", 2: "other", 3: "other", 4: "other"}
+    as_of_first = {r.record_id: r.firstName for r in
+                   jobs.current_table(spark, f"{scratch}/t", schema, upto=0).collect()}
+    assert as_of_first == {1: "v1", 2: "other"}
