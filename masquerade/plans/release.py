@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masquerade.operators import pseudonymize as ps
+from masquerade.operators.mapping import newest_versions
 from masquerade.operators.numbering import number_rows
 from masquerade.operators.records import merge_current, pick_delivery
 from masquerade.plans import job
@@ -69,11 +70,7 @@ def release_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Each record joined to the newest saved replacement of its identity."""
-    mapping = read_table(spark, folder, "pseudonym_map")
-    newest = mapping.join(
-        mapping.groupBy(*ps.IDENTITY).agg(F.max("key_version").alias("key_version")),
-        on=[*ps.IDENTITY, "key_version"],
-    )
+    newest = newest_versions(read_table(spark, folder, "pseudonym_map"))
     joined = ps.apply_mapping(records(spark, folder), newest)
     return joined.select("record_id", "map_id", "key_version", *ps.FAKES, "dateOfBirth")
 
