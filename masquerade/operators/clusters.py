@@ -11,9 +11,9 @@ components of that bipartite graph, found by min-label propagation:
 3. each record then jumps to its label's label (pointer jumping), which halves
    long chains.
 
-Each round is checkpointed into the session's checkpoint folder, cutting the
-lineage so that a lost executor costs one round, and the loop stops when no
-label changes.  Keys are SHA-256 digests, so long addresses do not travel
+Each round's labels are written as a table in the session's checkpoint
+folder, cutting the lineage so that a lost executor costs one round, and the
+loop stops when no label changes.  Keys are SHA-256 digests, so long addresses do not travel
 through the shuffles.
 """
 
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from masquerade.functions.fakes import Vocabulary, fake_address, fake_first_name, fake_last_name
 from masquerade.functions.keyed import encode_fields, hmac_hex
 from masquerade.functions.normalize import email_key, phone_key
-from masquerade.operators.materialize import checkpointed
+from masquerade.operators.materialize import stored
 from masquerade.operators.numbering import number_rows
 from masquerade.operators.pseudonymize import IDENTITY, drop_null_identities
 
@@ -57,9 +57,9 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
 
     Each edge carries its record's current label, so a round needs no join
     with the previous labels: the old label travels with the edges.  Edges
-    and labels are checkpointed, so every round starts from stored tables.
+    and labels are written as tables, so every round starts from stored data.
     """
-    edges = checkpointed(edges)
+    edges = stored(edges, "edges")
     tagged = edges.withColumn("label", F.col("record_id"))
     for round_no in range(1, max_rounds + 1):
         key_min = tagged.groupBy("key").agg(F.min("label").alias("kl"))
@@ -68,12 +68,13 @@ def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> Data
         )
         jumps = per_record.select(F.col("record_id").alias("via"), F.col("rl").alias("jump"))
         hop = per_record.join(jumps, F.col("rl") == F.col("via"), "left")
-        labels = checkpointed(
+        labels = stored(
             hop.select(
                 "record_id",
                 F.least("rl", F.coalesce("jump", "rl")).alias("label"),
                 (F.least("rl", F.coalesce("jump", "rl")) < F.col("old")).alias("_moved"),
-            )
+            ),
+            "labels",
         )
         log.info("component round %d done", round_no)
         if labels.where("_moved").isEmpty():

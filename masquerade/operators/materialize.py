@@ -10,6 +10,8 @@ partition, which the distributed numbering relies on.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
@@ -21,3 +23,17 @@ def checkpointed(df: DataFrame) -> DataFrame:
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist(blocking=False)
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
+
+    Cheaper than a checkpoint when the partitioning and row order need not
+    survive: one columnar, compressed write, and later reads prune columns.
+    """
+    root = df.sparkSession.sparkContext.getCheckpointDir()
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a shared folder for intermediate tables")
+    path = f"{root.rstrip('/')}/masquerade-{label}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
