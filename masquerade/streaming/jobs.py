@@ -175,10 +175,10 @@ def _emit_closed(spark, counts: str, dates: str, state: str, batch_id: int, days
     emitted = earlier(spark, counts, _COUNTS, batch_id).select("load_date")
     candidates = seen.select("load_date").distinct().join(emitted, "load_date", "left_anti")
     if not flush:
-        clock = seen.select(F.max("max_loaded")).first()[0]
-        if clock is None:
+        today = seen.select(F.max(utc_date(F.col("max_loaded")))).first()[0]
+        if today is None:
             return
-        candidates = candidates.where(F.date_add(F.col("load_date"), days).cast("timestamp") <= F.lit(clock))
+        candidates = candidates.where(F.date_add(F.col("load_date"), days) <= F.lit(today))
     closing = [r.load_date for r in candidates.collect()]
     if not closing:
         return
