@@ -39,6 +39,8 @@ from masquerade.sources.synthetic import generate_dataset
 log = logging.getLogger("masquerade.job")
 
 KEY_ENV = "MASQUERADE_KEY"
+KEY_REDACTION = r"(?i)(0x|X')[0-9a-f]{16,}"
+"""Pattern hiding long binary literals (the HMAC key pads) in plan text and column names."""
 
 
 def _normal(path: str) -> str:
@@ -134,7 +136,7 @@ def main(argv: list[str] | None = None) -> int:
     key = _key_from(args)
     spark = (
         SparkSession.builder.appName("masquerade-pseudonymize")
-        .config("spark.sql.redaction.string.regex", "(?i)binary|X'[0-9a-f]+'")
+        .config("spark.sql.redaction.string.regex", KEY_REDACTION)
         .getOrCreate()
     )
     vocab = Vocabulary.from_table(read_parquet(spark, args.vocab))

@@ -167,3 +167,23 @@ def test_release_plan_has_no_python_row_udf(spark, vocab):
     out = ps.pseudonymize(frame(spark, [("A", "B", "C", None)]), vocab, key=KEY)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
+
+
+def test_key_pads_are_hidden_from_plan_text(spark, vocab):
+    import contextlib
+    import io
+
+    from masquerade.functions.keyed import key_pads
+    from masquerade.plans.job import KEY_REDACTION
+
+    spark.conf.set("spark.sql.redaction.string.regex", KEY_REDACTION)
+    try:
+        out = ps.pseudonymize(frame(spark, [("A", "B", "C", None)]), vocab, key="a secret made up for the test")
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            out.explain(True)
+    finally:
+        spark.conf.unset("spark.sql.redaction.string.regex")
+    ipad, opad = key_pads("a secret made up for the test")
+    text = buf.getvalue().upper()
+    assert ipad.hex().upper()[:32] not in text and opad.hex().upper()[:32] not in text
