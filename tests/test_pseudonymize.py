@@ -4,6 +4,8 @@ All names, addresses and dates below are made up for the tests.
 """
 
 import collections
+import contextlib
+import io
 import os
 import re
 
@@ -11,8 +13,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from masquerade.functions.fakes import Vocabulary
-from masquerade.functions.keyed import encode_fields, hmac_hex, python_encode_fields, python_hmac_hex
+from masquerade.functions.keyed import (
+    encode_fields,
+    hmac_hex,
+    key_pads,
+    python_encode_fields,
+    python_hmac_hex,
+)
 from masquerade.operators import pseudonymize as ps
+from masquerade.plans.job import KEY_REDACTION
 
 KEY = "test-key"
 SCHEMA = "firstName string, lastName string, address string, dateOfBirth string"
@@ -170,12 +179,6 @@ def test_release_plan_has_no_python_row_udf(spark, vocab):
 
 
 def test_key_pads_are_hidden_from_plan_text(spark, vocab):
-    import contextlib
-    import io
-
-    from masquerade.functions.keyed import key_pads
-    from masquerade.plans.job import KEY_REDACTION
-
     spark.conf.set("spark.sql.redaction.string.regex", KEY_REDACTION)
     try:
         out = ps.pseudonymize(frame(spark, [("A", "B", "C", None)]), vocab, key="a secret made up for the test")
