@@ -190,3 +190,12 @@ def test_key_pads_are_hidden_from_plan_text(spark, vocab):
     ipad, opad = key_pads("a secret made up for the test")
     text = buf.getvalue().upper()
     assert ipad.hex().upper()[:32] not in text and opad.hex().upper()[:32] not in text
+
+
+def test_release_plan_has_one_exchange_and_no_python_stage(spark, vocab, sf001):
+    records = spark.read.parquet(os.path.join(sf001, "customer_records.parquet"))
+    out = ps.pseudonymize(records, vocab, key=KEY)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "Python" not in plan and "ArrowEval" not in plan
+    assert re.search(r"FileScan parquet \[firstName#\d+,lastName#\d+,address#\d+,dateOfBirth#\d+\]", plan)
