@@ -120,21 +120,33 @@ def split_csv(body: str) -> tuple[str, list[tuple[int, list[str | None] | None,
     return reason, out
 
 
+_FLUSH_ROWS = 50_000
+"""Parsed rows held in Python before they are handed back to Spark."""
+
+
+def _frame(rows: list) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=["file_id", "record_no", *CUSTOMER_COLUMNS, "reason"])
+    out["file_id"] = out["file_id"].astype("int64")
+    out["record_no"] = out["record_no"].astype("Int32")
+    return out
+
+
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    cols = ["file_id", "record_no", *CUSTOMER_COLUMNS, "reason"]
+    """Parse each file of each Arrow batch, yielding parsed rows in bounded chunks."""
+    rows: list = []
     for pdf in batches:
-        rows = []
         for file_id, body in zip(pdf["file_id"], pdf["body"]):
             reason, records = split_csv(body)
             if reason == "header":
                 rows.append((file_id, None, *([None] * 5), "header"))
-                continue
-            for no, fields, why in records:
-                rows.append((file_id, no, *(fields or [None] * 5), why))
-        out = pd.DataFrame(rows, columns=cols)
-        out["file_id"] = out["file_id"].astype("int64")
-        out["record_no"] = out["record_no"].astype("Int32")
-        yield out
+            else:
+                for no, fields, why in records:
+                    rows.append((file_id, no, *(fields or [None] * 5), why))
+            if len(rows) >= _FLUSH_ROWS:
+                yield _frame(rows)
+                rows = []
+    if rows:
+        yield _frame(rows)
 
 
 def parse_files(files: DataFrame) -> DataFrame:
