@@ -7,7 +7,8 @@ on (group, order columns, tie-breaker): Spark samples the keys and cuts even a
 single hot group into many partitions.  A partition then numbers its rows
 locally, and a group that started in earlier partitions continues from the
 count of rows it had there.  Those counts come from a one-row summary per
-partition, so the driver only ever sees as many rows as there are partitions.
+partition holding digests of its first and last group, so the driver only ever
+sees a few bytes per partition.
 
 The sorted rows are checkpointed once into the session's checkpoint folder,
 which fixes their placement for both passes and cuts the lineage, so a lost
@@ -27,6 +28,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 from pyspark import TaskContext
@@ -92,11 +95,16 @@ def _summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total += len(pdf)
     if total:
         yield pd.DataFrame(
-            {"pid": [pid], "first_key": [first_key], "first_n": [first_n],
-             "last_key": [last_key], "last_n": [last_n], "total": [total]}
+            {"pid": [pid], "first_key": [_digest(first_key)], "first_n": [first_n],
+             "last_key": [_digest(last_key)], "last_n": [last_n], "total": [total]}
         )
 
 
+def _digest(key: str) -> str:
+    """Fixed-size stand-in for a group key, so the summary stays small whatever the keys hold."""
+    return hashlib.sha256(key.encode("utf-8")).hexdigest()
+
+
 def _carries(summary: list) -> dict[int, tuple[str, int]]:
     """Rows of each partition's first group that lie in earlier partitions."""
     carries: dict[int, tuple[str, int]] = {}
@@ -115,11 +123,16 @@ def _carries(summary: list) -> dict[int, tuple[str, int]]:
 def _numberer(carries: dict[int, tuple[str, int]], name: str, drop: list[str]):
     def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         pid = TaskContext.get().partitionId()
-        prev_key, prev_n = carries.get(pid, (None, 0))
+        carried_digest, prev_n = carries.get(pid, (None, 0))
+        prev_key = None
         for pdf in batches:
             if pdf.empty:
                 continue
             keys = pdf[_KEY]
+            if carried_digest is not None:
+                prev_key = keys.iloc[0] if _digest(keys.iloc[0]) == carried_digest else None
+                prev_n = prev_n if prev_key is not None else 0
+                carried_digest = None
             runs = _runs(keys, prev_key)
             local = pdf.groupby(runs.values, sort=False).cumcount().to_numpy() + 1
             numbers = local + np.where(runs.to_numpy() == 0, prev_n, 0)
