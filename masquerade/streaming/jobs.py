@@ -136,24 +136,73 @@ def first_seen_stream(stream: DataFrame, sink: str, checkpoint: str):
     return run_until_caught_up(writer, checkpoint)
 
 
-def identity_counts_stream(stream: DataFrame, sink: str, checkpoint: str, share: float = 0.01):
-    """Running rows and distinct birth dates per identity, in Spark's state store.
+_HOT = (
+    StructType().add("firstName", StringType()).add("lastName", StringType()).add("address", StringType())
+    .add("rows", LongType()).add("distinct_birth_dates", LongType())
+)
+
 
-    After each batch the sink is replaced by the identities holding at least
-    ``share`` of all complete-identity rows so far.
+def identity_counts_stream(stream: DataFrame, sink: str, checkpoint: str, share: float = 0.01):
+    """Running rows and distinct birth dates per identity; the hot ones are republished each batch.
+
+    Every row counts twice in one update-mode aggregation: under its identity
+    and under a single total key (NULL), so the state store carries both the
+    per-identity counts and the running total.  A batch hands over only the
+    identities it changed plus the total; the new hot set is judged from those
+    and the previous hot set (at most ``1 / share`` identities, since an
+    identity that was never hot cannot become hot while the total only grows).
+    Counts are absolute, so a replayed batch writes the same set.
+    The sink keeps one partition per batch, each holding the whole hot set and
+    a total row with NULL identity; :func:`hot_identities` reads the latest.
     """
-    counts = ps.drop_null_identities(stream).groupBy(*ps.IDENTITY).agg(
+    rows = ps.drop_null_identities(stream)
+    identity = F.to_json(F.array(*[F.col(c) for c in ps.IDENTITY]))
+    both = F.array(
+        F.struct(identity.alias("k"), F.col("dateOfBirth").alias("dob")),
+        F.struct(F.lit(None).cast("string").alias("k"), F.lit(None).cast("string").alias("dob")),
+    )
+    counts = rows.select(F.explode(both).alias("e")).groupBy(F.col("e.k").alias("k")).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.size(F.collect_set("dateOfBirth")).cast("long").alias("distinct_birth_dates"),
+        F.size(F.collect_set("e.dob")).cast("long").alias("distinct_birth_dates"),
     )
+    parts = F.from_json(F.col("k"), "array<string>")
+    as_columns = [F.element_at(parts, i + 1).alias(c) for i, c in enumerate(ps.IDENTITY)]
+
+    def publish(updates: DataFrame, batch_id: int) -> None:
+        spark = updates.sparkSession
+        updates = updates.persist()
+        total_row = updates.where(F.col("k").isNull()).select("rows").first()
+        if total_row is None:
+            updates.unpersist()
+            return
+        total = total_row[0]
+        changed = updates.where(F.col("k").isNotNull()).select(*as_columns, "rows", "distinct_birth_dates")
+        previous = _latest_before(spark, sink, batch_id).where(F.col("firstName").isNotNull())
+        kept = previous.join(changed.select(*ps.IDENTITY), list(ps.IDENTITY), "left_anti")
+        hot = kept.unionByName(changed).where(F.col("rows") >= F.lit(share) * F.lit(total))
+        total_out = spark.createDataFrame([(None, None, None, int(total), None)], _HOT)
+        write_batch(hot.unionByName(total_out), sink, batch_id)
+        updates.unpersist()
+
+    writer = counts.writeStream.outputMode("update").foreachBatch(publish)
+    return run_until_caught_up(writer, checkpoint)
 
-    def publish(table: DataFrame, batch_id: int) -> None:
-        total = table.select(F.sum("rows")).scalar()
-        hot = table.where(F.col("rows") >= F.lit(share) * total)
-        hot.write.mode("overwrite").parquet(sink)
 
-    writer = counts.writeStream.outputMode("complete").foreachBatch(publish)
-    return run_until_caught_up(writer, checkpoint)
+def _latest_before(spark, sink: str, batch_id: int) -> DataFrame:
+    """The hot set as published by the last batch before ``batch_id`` (empty before the first)."""
+    table = read_table(spark, sink, _HOT).where(F.col("batch_id") < batch_id)
+    last = table.select(F.max("batch_id")).first()[0]
+    return table.where(F.col("batch_id") == F.lit(last)).drop("batch_id") if last is not None \
+        else spark.createDataFrame([], _HOT)
+
+
+def hot_identities(spark, sink: str) -> DataFrame:
+    """The latest published hot identities with their running counts."""
+    table = read_table(spark, sink, _HOT)
+    last = table.select(F.max("batch_id")).first()[0]
+    if last is None:
+        return spark.createDataFrame([], _HOT)
+    return table.where((F.col("batch_id") == F.lit(last)) & F.col("firstName").isNotNull()).drop("batch_id")
 
 
 _STATE = (

@@ -114,3 +114,18 @@ def test_current_table_compacts_and_keeps_latest(spark, scratch):
     as_of_first = {r.record_id: r.firstName for r in
                    jobs.current_table(spark, f"{scratch}/t", schema, upto=0).collect()}
     assert as_of_first == {1: "v1", 2: "other"}
+
+
+def test_hot_identities_follow_the_running_total(spark, scratch):
+    arrivals = f"{scratch}/arrivals"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    land(spark, arrivals, [rec(i, "A", 2) for i in range(5)] + [rec(9, "B", 2)])
+    land(spark, arrivals, [rec(100 + i, "C", 3) for i in range(20)])
+
+    def run():
+        jobs.identity_counts_stream(jobs.record_stream(spark, arrivals, schema), f"{scratch}/hot",
+                                    f"{scratch}/ck", share=0.3)
+        return {r.firstName: r.rows for r in jobs.hot_identities(spark, f"{scratch}/hot").collect()}
+
+    assert run() == {"C": 20}
+    assert run() == {"C": 20}
