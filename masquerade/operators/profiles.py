@@ -144,9 +144,10 @@ def k_anonymity_profile(df: DataFrame) -> DataFrame:
     classes = parsed.groupBy("dateOfBirth", F.col("_addr.state").alias("state"),
                              F.col("_addr.zip").alias("zip")).agg(F.count(F.lit(1)).alias("s"))
     sizes = classes.groupBy(F.col("s").alias("class_size")).agg(F.count(F.lit(1)).alias("classes"))
+    # one row per distinct class size: small enough to sort in a single partition
     return sizes.select(
         "class_size", "classes", (F.col("class_size") * F.col("classes")).alias("identities")
-    ).orderBy("class_size")
+    ).coalesce(1).sortWithinPartitions("class_size")
 
 
 def unique_quasi_identifiers(df: DataFrame) -> DataFrame:
