@@ -3,6 +3,7 @@
 import collections
 import datetime as dt
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,6 +11,8 @@ from masquerade.functions.address import parse_address
 from masquerade.functions.dates import birth_date_reason, parse_load_date, whole_years
 from masquerade.functions.fakes import Vocabulary
 from masquerade.operators import checks, mapping, records
+from masquerade.plans import quality
+from masquerade.sources import landing
 
 SCHEMA = ("record_id long, firstName string, lastName string, address string, dateOfBirth string, "
           "etl_date string, email string, phone string, retailer_id string, source_file string, "
@@ -117,3 +120,18 @@ def test_mapping_upsert_and_rotation_are_idempotent(spark, vocab, scratch):
     assert len(final) == 4
     assert len({r.map_id for r in final}) == 4
     assert [r for r in final if r.map_id == 10][0].fakeFirstName == "fa"
+
+
+def test_cross_source_check_counts_both_sources(spark, sf001):
+    out = {tuple(r[:3]): (r.file_rows, r.table_rows, r.same_fakes)
+           for r in quality.cross_source_consistency_check(spark, sf001).collect()}
+    files = spark.read.parquet(f"{sf001}/landed_files.parquet")
+    parsed = landing.parse_files(files)
+    accepted = landing.accepted_records(parsed, landing.validation_report(files, parsed)).toPandas()
+    table = pd.read_parquet(f"{sf001}/customer_records.parquet")
+    key = ["firstName", "lastName", "address"]
+    a = accepted.dropna(subset=key).groupby(key).size()
+    b = table.dropna(subset=key).groupby(key).size()
+    both = a.index.intersection(b.index)
+    assert set(out) == set(both)
+    assert all(out[k] == (a[k], b[k], True) for k in both)
