@@ -129,3 +129,29 @@ def test_hot_identities_follow_the_running_total(spark, scratch):
 
     assert run() == {"C": 20}
     assert run() == {"C": 20}
+
+
+def test_mapping_upsert_stream_adds_each_identity_once_across_restarts(spark, scratch, sf001):
+    vocab = Vocabulary.from_table(spark.read.parquet(f"{sf001}/fake_vocab.parquet"))
+    start = spark.createDataFrame(
+        [(5, "A", "L", "1 Elm St", "fa", "fl", "faddr", 1, dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc))],
+        "map_id long, firstName string, lastName string, address string, fakeFirstName string, "
+        "fakeLastName string, fakeAddress string, key_version int, created_at timestamp",
+    )
+    arrivals = f"{scratch}/arrivals"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    land(spark, arrivals, [rec(1, "A", 2), rec(2, "B", 2), rec(3, "B", 2)])
+
+    def run():
+        jobs.mapping_upsert_stream(jobs.record_stream(spark, arrivals, schema), start, f"{scratch}/add",
+                                   vocab, "k", 2, f"{scratch}/ck")
+
+    run()
+    land(spark, arrivals, [rec(4, "C", 3), rec(5, "B", 3), rec(6, None, 3)])
+    run()
+    run()
+    added = read_table(spark, f"{scratch}/add", start.schema).collect()
+    assert sorted(r.firstName for r in added) == ["B", "C"]
+    ids = [5] + [r.map_id for r in added]
+    assert len(set(ids)) == 3 and min(r.map_id for r in added) > 5
+    assert all(r.key_version == 2 for r in added)
