@@ -155,3 +155,29 @@ def test_mapping_upsert_stream_adds_each_identity_once_across_restarts(spark, sc
     ids = [5] + [r.map_id for r in added]
     assert len(set(ids)) == 3 and min(r.map_id for r in added) > 5
     assert all(r.key_version == 2 for r in added)
+
+
+def test_landing_stream_reports_each_file_once(spark, scratch):
+    # landed file bodies made up for the test, one of them broken
+    files_schema = "file_id long, file_name string, etl_date string, declared_rows int, received_at timestamp, body string"
+    good = landing.HEADER + "\nA,B,C,1990-01-01,01/03/2024\n"
+    arrivals = f"{scratch}/files"
+
+    def land_files(rows):
+        spark.createDataFrame(rows, files_schema).coalesce(1).write.mode("append").parquet(arrivals)
+
+    when = dt.datetime(2024, 3, 2, tzinfo=dt.timezone.utc)
+    land_files([(1, "a.csv", "01/03/2024", 1, when, good), (2, "b.csv", "01/03/2024", None, when, "bad\n")])
+    schema = spark.read.parquet(arrivals).schema
+
+    def run():
+        jobs.landing_validation_stream(jobs.record_stream(spark, arrivals, schema), f"{scratch}/out", f"{scratch}/ck")
+
+    run()
+    land_files([(3, "c.csv", "02/03/2024", 2, when, good)])
+    run()
+    run()
+    report = spark.read.parquet(f"{scratch}/out/report").collect()
+    assert sorted((r.file_id, r.status, r.reason, r.records) for r in report) == [
+        (1, "accepted", None, 1), (2, "rejected", "header", None), (3, "accepted", None, 1)]
+    assert spark.read.parquet(f"{scratch}/out/accepted").count() == 2
