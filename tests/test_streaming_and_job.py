@@ -10,7 +10,7 @@ import os
 import pytest
 
 from masquerade.functions.fakes import Vocabulary
-from masquerade.plans.job import run_pseudonymize_job
+from masquerade.plans.job import daily_release, run_pseudonymize_job, write_daily_release
 from masquerade.sources import landing
 from masquerade.sources.files import read_csv
 from masquerade.streaming import jobs
@@ -181,3 +181,25 @@ def test_landing_stream_reports_each_file_once(spark, scratch):
     assert sorted((r.file_id, r.status, r.reason, r.records) for r in report) == [
         (1, "accepted", None, 1), (2, "rejected", "header", None), (3, "accepted", None, 1)]
     assert spark.read.parquet(f"{scratch}/out/accepted").count() == 2
+
+
+def test_daily_release_overwrites_only_the_dates_it_processes(spark, scratch, sf001):
+    vocab = Vocabulary.from_table(spark.read.parquet(f"{sf001}/fake_vocab.parquet"))
+    rows = [rec(1, "A", 2), rec(2, "A", 2), rec(3, None, 2),
+            (4, "B", "L", "2 Oak", "1980-01-01", "02/03/2024", None, None, None, "f",
+             dt.datetime(2024, 3, 3, tzinfo=dt.timezone.utc))]
+    records = spark.createDataFrame(rows, SCHEMA)
+    table = f"{scratch}/daily"
+    release, report = daily_release(records, vocab, "k")
+    write_daily_release(release, table)
+    first = sorted(tuple(r) for r in spark.read.parquet(table).collect())
+    assert {r.load_date: r.dropped for r in report.collect()} == {dt.date(2024, 3, 1): 1, dt.date(2024, 3, 2): 0}
+    # rerun one date only, with a changed record: the other date's rows stay as they were
+    changed = records.where("record_id != 2")
+    again, _ = daily_release(changed, vocab, "k", dates=["2024-03-01"])
+    write_daily_release(again, table)
+    second = spark.read.parquet(table).collect()
+    by_date = collections.Counter(str(r.load_date) for r in second)
+    assert by_date == {"2024-03-01": 1, "2024-03-02": 1}
+    write_daily_release(daily_release(records, vocab, "k")[0], table)
+    assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == first
