@@ -2,7 +2,7 @@
 
 Command line::
 
-    spark-submit -m masquerade.plans.job --input LANDING_FOLDER --output RELEASE_FOLDER \\
+    python -m masquerade.plans.job --input LANDING_FOLDER --output RELEASE_FOLDER \\
         --vocab FAKE_VOCAB_PARQUET [--key-file FILE] [--generate N --seed S]
 
 ``--generate N`` first fills the input folder with N synthetic customers
