@@ -29,6 +29,8 @@ STEM = 5
 TERMS = 256
 NEIGHBOURS = 15
 BLOCK = 32
+#: A term must make label 1 so many times likelier than it is among all examples.
+LIFT = 3
 
 
 def text_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -98,8 +100,9 @@ def _separating_terms(labelled: DataFrame, most: int) -> np.ndarray:
             + part(ones - k, (rows - n) * ones / rows) + part(rows - ones - n + k, (rows - n) * (rows - ones) / rows))
     counts = labelled.mapInArrow(presence, "term bigint, n bigint, ones bigint").groupBy("term").agg(
         F.sum("n").alias("n"), F.sum("ones").alias("ones"))
-    # Terms of label 1 only: what is absent from toxic texts says nothing about a text that lacks both.
-    best = counts.where((n >= 3) & (k / n > ones / rows)).orderBy(gain.desc(), "term").limit(most)
+    # Common words differ a little between the labels too, but nothing near enough to tell a text by.
+    share = F.least(LIFT * ones / rows, (1 + ones / rows) / 2)
+    best = counts.where((n >= 3) & (k / n > share)).orderBy(gain.desc(), "term").limit(most)
     # A statistic of 10 arises by chance in one term of about 600.
     found = [row["term"] for row in best.where(gain * 2 > 10).select("term").collect()]
     return np.sort(np.array(found, dtype=np.int64).view(np.uint64))
