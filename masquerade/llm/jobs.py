@@ -14,6 +14,7 @@ from masquerade.llm.languages import fit_languages, identify_languages
 from masquerade.llm.passages import repeated_passages
 from masquerade.llm.quality import fit_quality, score_quality
 from masquerade.llm.samples import bounded_sample
+from masquerade.llm.secrets import BASE_KINDS, find_secrets, fit_secret_model, labelled_strings, listed
 from masquerade.llm.toxicity import index_examples, score_toxicity
 
 #: Labelled rows that a text classifier is fitted on, at most.
@@ -21,6 +22,9 @@ LABELLED_ROWS = 12_000
 #: Texts that a language's prototype is made of, at most.
 TEXTS_PER_LANGUAGE = 3_000
 
+#: Texts whose strings the models of random and ordinary strings are fitted on, at most.
+TEXTS_WITH_STRINGS = 4_000
+
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -77,3 +81,21 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (_fold(5) == 0).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence",
     )
+
+
+def with_secrets(docs: DataFrame) -> DataFrame:
+    """``docs`` with their ``secrets``; the string models are fitted on a bounded sample of ``docs``."""
+    sample = bounded_sample(docs.select("text"), F.col("text"), TEXTS_WITH_STRINGS)
+    return find_secrets(docs, fit_secret_model(labelled_strings(sample)))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document holds secrets, and how many of each patterned kind."""
+    found = with_secrets(_documents(spark, folder).select("doc_id", "text"))
+
+    def of(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint")
+
+    base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))
+    return found.select("doc_id", *(of(k).alias(f"n_{k}") for k in BASE_KINDS),
+                        F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
