@@ -15,6 +15,7 @@ from masquerade.llm.passages import repeated_passages
 from masquerade.llm.quality import fit_quality, score_quality
 from masquerade.llm.samples import bounded_sample
 from masquerade.llm.secrets import BASE_KINDS, find_secrets, fit_secret_model, labelled_strings, listed
+from masquerade.llm.sharding import balanced_shards
 from masquerade.llm.toxicity import index_examples, score_toxicity
 
 #: Labelled rows that a text classifier is fitted on, at most.
@@ -22,6 +23,8 @@ LABELLED_ROWS = 12_000
 #: Texts that a language's prototype is made of, at most.
 TEXTS_PER_LANGUAGE = 3_000
 
+#: Shards that the documents are dealt into.
+SHARDS = 24
 #: Texts whose strings the models of random and ordinary strings are fitted on, at most.
 TEXTS_WITH_STRINGS = 4_000
 
@@ -99,3 +102,14 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *(of(k).alias(f"n_{k}") for k in BASE_KINDS),
                         F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of each document: equal numbers of rows, documents with one text side by side."""
+    text = F.coalesce("text", F.lit(""))
+    rows = _documents(spark, folder).select(
+        "doc_id", (F.octet_length(text) + 8).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.xxhash64(text).alias("text_hash"))
+    return balanced_shards(rows, F.array("text_hash"), SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
