@@ -28,7 +28,7 @@ from masquerade.functions.fakes import Vocabulary, fake_address, fake_first_name
 from masquerade.functions.keyed import encode_fields, hmac_hex
 from masquerade.functions.normalize import email_key, phone_key
 from masquerade.operators.materialize import stored
-from masquerade.operators.numbering import number_rows
+from masquerade.operators.numbering import id_range, number_rows
 from masquerade.operators.pseudonymize import IDENTITY, drop_null_identities
 
 MAX_ROUNDS = 64
@@ -103,7 +103,8 @@ def cluster_pseudonymize(records: DataFrame, clusters: DataFrame, vocab: Vocabul
     """
     rows = drop_null_identities(records).select("record_id", "dateOfBirth")
     joined = rows.join(clusters.select("record_id", "cluster_id"), "record_id")
-    numbered = number_rows(joined, ("cluster_id",), ("record_id", "dateOfBirth"))
+    numbered = number_rows(joined, ("cluster_id",), ("record_id", "dateOfBirth"),
+                           split=id_range("record_id"))
     digest = hmac_hex(key, F.concat(F.lit("cluster|"), F.col("cluster_id").cast("string")))
     faked = numbered.withColumn("_h", digest)
     h = F.col("_h")

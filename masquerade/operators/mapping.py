@@ -14,7 +14,7 @@ from pyspark.sql.window import Window
 
 from masquerade.functions.fakes import Vocabulary
 from masquerade.operators.materialize import checkpointed
-from masquerade.operators.numbering import number_rows
+from masquerade.operators.numbering import PARTS, number_rows
 from masquerade.operators.pseudonymize import FAKES, IDENTITY, distinct_identities, with_fakes
 
 MAPPING_COLUMNS = ("map_id", *IDENTITY, *FAKES, "key_version", "created_at")
@@ -52,11 +52,12 @@ def _new_rows(mapping: DataFrame, identities: DataFrame, vocab: Vocabulary, key:
               version: int) -> DataFrame:
     """Mapping rows for ``identities`` with ids above every existing ``map_id``.
 
-    Ids are assigned by the distributed numbering over all new identities in
-    identity order, so a rerun over the same input assigns the same ids.
+    Ids follow a hash of the identity, then the identity, so a rerun over the
+    same input assigns the same ids.
     """
     base = mapping.select(F.coalesce(F.max("map_id"), F.lit(0))).scalar()
-    numbered = number_rows(identities.select(*IDENTITY), (), IDENTITY, name="_n")
+    hashed = F.pmod(F.xxhash64(*IDENTITY), F.lit(PARTS)).alias("_hash")
+    numbered = number_rows(identities.select(*IDENTITY, hashed), (), ("_hash", *IDENTITY), name="_n", number_type="bigint")
     faked = with_fakes(numbered, vocab, key)
     return faked.select(
         (base + F.col("_n")).cast("bigint").alias("map_id"),

@@ -2,23 +2,16 @@
 
 ``row_number()`` over ``Window.partitionBy(group)`` puts every row of a group
 into one task.  A placeholder identity that holds a third of all records would
-then be sorted by a single core.  Here the rows are instead range-partitioned
-on (group, order columns, tie-breaker): Spark samples the keys and cuts even a
-single hot group into many partitions.  A partition then numbers its rows
-locally, and a group that started in earlier partitions continues from the
-count of rows it had there.  Those counts come from a one-row summary per
-partition holding digests of its first and last group, so the driver only ever
-sees a few bytes per partition.
-
-The sorted rows are checkpointed once into the session's checkpoint folder,
-which fixes their placement for both passes and cuts the lineage, so a lost
-executor costs a re-read rather than a re-sort.
-
-Both passes cost more than a plain window, so :func:`number_rows` first
-measures the largest group with a frequent-items sketch (fixed memory, one
-scan of the group columns).  When that group fits one task comfortably
-(``spark.masquerade.numbering.maxGroupRows``, 2,000,000 rows by default) the
-plain window is used; otherwise the range-partitioned path.
+then be sorted by a single core.  Here each group is split into parts that
+follow its order:
+
+1. count the rows of each part, a partial aggregate that folds a hot group
+   where its rows lie;
+2. turn the counts of a group into running offsets, one small row for each part;
+3. number the rows within each part, and add the part's offset.
+
+The number depends on a row's values alone, never on the partition it is in.
+The plan is the same for every size.
 
 Rows that tie on (group, order columns) may receive their numbers in any order;
 callers choose order columns so that such rows are identical in their output.
@@ -26,133 +19,17 @@ callers choose order columns so that such rows are identical in their output.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import hashlib
-
-import numpy as np
-import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from masquerade.functions.keyed import encode_fields
-from masquerade.operators.materialize import checkpointed
-
-MAX_GROUP_ROWS_CONF = "spark.masquerade.numbering.maxGroupRows"
-MAX_GROUP_ROWS = 2_000_000
-_SKETCH_ITEMS = 10_000
-
-_KEY = "_nr_key"
-_HASH = "_nr_hash"
-_TIE = "_nr_tie"
-
-_SUMMARY = StructType(
-    [
-        StructField("pid", IntegerType()),
-        StructField("first_key", StringType()),
-        StructField("first_n", LongType()),
-        StructField("last_key", StringType()),
-        StructField("last_n", LongType()),
-        StructField("total", LongType()),
-    ]
-)
-
-
-def _runs(keys: pd.Series, previous: str | None) -> pd.Series:
-    """Run number per row: 0 for rows continuing the previous key, then 1, 2, ..."""
-    starts = keys.ne(keys.shift())
-    starts.iloc[0] = keys.iloc[0] != previous
-    return starts.cumsum()
-
-
-def _summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    pid = TaskContext.get().partitionId()
-    first_key = last_key = None
-    first_n = last_n = total = 0
-    first_open = True
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        keys = pdf[_KEY]
-        runs = _runs(keys, last_key if total else None)
-        head_n = int((runs == runs.iloc[0]).sum())
-        tail_n = int((runs == runs.iloc[-1]).sum())
-        single = bool(runs.iloc[-1] == runs.iloc[0])
-        if total == 0:
-            first_key = keys.iloc[0]
-        if first_open:
-            if keys.iloc[0] == first_key:
-                first_n += head_n
-            first_open = single and keys.iloc[0] == first_key
-        if single:
-            last_n = (last_n if last_key == keys.iloc[0] else 0) + tail_n
-        else:
-            last_n = tail_n
-        last_key = keys.iloc[-1]
-        total += len(pdf)
-    if total:
-        yield pd.DataFrame(
-            {"pid": [pid], "first_key": [_digest(first_key)], "first_n": [first_n],
-             "last_key": [_digest(last_key)], "last_n": [last_n], "total": [total]}
-        )
-
-
-def _digest(key: str) -> str:
-    """Fixed-size stand-in for a group key, so the summary stays small whatever the keys hold."""
-    return hashlib.sha256(key.encode("utf-8")).hexdigest()
-
-
-def _carries(summary: list) -> dict[int, tuple[str, int]]:
-    """Rows of each partition's first group that lie in earlier partitions."""
-    carries: dict[int, tuple[str, int]] = {}
-    open_key, open_n = None, 0
-    for row in sorted(summary, key=lambda r: r.pid):
-        carry = open_n if row.first_key == open_key else 0
-        if carry:
-            carries[row.pid] = (open_key, carry)
-        if row.first_key == row.last_key and row.first_n == row.total:
-            open_key, open_n = row.first_key, carry + row.total
-        else:
-            open_key, open_n = row.last_key, row.last_n
-    return carries
-
-
-def _numberer(carries: dict[int, tuple[str, int]], name: str, drop: list[str]):
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pid = TaskContext.get().partitionId()
-        carried_digest, prev_n = carries.get(pid, (None, 0))
-        prev_key = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            keys = pdf[_KEY]
-            if carried_digest is not None:
-                prev_key = keys.iloc[0] if _digest(keys.iloc[0]) == carried_digest else None
-                prev_n = prev_n if prev_key is not None else 0
-                carried_digest = None
-            runs = _runs(keys, prev_key)
-            local = pdf.groupby(runs.values, sort=False).cumcount().to_numpy() + 1
-            numbers = local + np.where(runs.to_numpy() == 0, prev_n, 0)
-            if keys.iloc[-1] == prev_key and runs.iloc[-1] == 0:
-                prev_n += len(pdf)
-            else:
-                prev_key, prev_n = keys.iloc[-1], int((runs == runs.iloc[-1]).sum())
-            out = pdf.drop(columns=drop)
-            out[name] = numbers.astype("int32")
-            yield out
-
-    return number
-
-
-def largest_group(df: DataFrame, group_cols: Sequence[str]) -> int:
-    """Estimated row count of the largest group, from a bounded frequent-items sketch."""
-    key = encode_fields(*[F.col(c).cast("string") for c in group_cols])
-    top = df.select(key.alias("_k")).agg(F.expr(f"approx_top_k(_k, 1, {_SKETCH_ITEMS})").alias("t"))
-    found = top.first()["t"]
-    return int(found[0]["count"]) if found else 0
+
+#: Parts that a group is dealt into, by a hash of the row, where no order is asked for.
+PARTS = 4096
+_PART, _KEY, _BEFORE = "_nr_part", "_nr_key", "_nr_before"
 
 
 def number_rows(
@@ -160,55 +37,38 @@ def number_rows(
     group_cols: Sequence[str],
     order_cols: Sequence[str] = (),
     name: str = "rowNumber",
-    strategy: str = "auto",
+    number_type: str = "int",
+    split: Column | None = None,
 ) -> DataFrame:
-    """Add ``name`` INT numbering each group's rows 1..k in ``order_cols`` order (NULLs first).
+    """Add ``name`` numbering each group's rows 1..k in ``order_cols`` order (NULLs first).
 
     NULL group values form groups of their own.  The result has the input's
-    columns followed by ``name``.  ``strategy`` is ``auto`` (decide by the
-    largest group), ``window`` or ``range``.
+    columns followed by ``name``.  A group is split by ``split``, a value that
+    never falls as the order rises: by default the first of ``order_cols``.  It
+    should take many values within a hot group, but far fewer than it has rows.
+    ``df`` is read twice, the first time for the group and that value only.
     """
-    if strategy not in ("auto", "window", "range"):
-        raise ValueError("strategy must be 'auto', 'window' or 'range'")
-    if strategy == "auto":
-        limit = int(df.sparkSession.conf.get(MAX_GROUP_ROWS_CONF, str(MAX_GROUP_ROWS)))
-        strategy = "window" if largest_group(df, group_cols) <= limit else "range"
-    if strategy == "window":
-        return number_rows_by_window(df, group_cols, order_cols, name)
-    return number_rows_by_range(df, group_cols, order_cols, name)
-
-
-def number_rows_by_window(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                          name: str = "rowNumber") -> DataFrame:
-    """One shuffle by group and a sort within it; every group goes to a single task."""
-    order = [F.col(c).asc_nulls_first() for c in order_cols] or [F.lit(1)]
-    spec = Window.partitionBy(*[F.col(c) for c in group_cols] or [F.lit(1)]).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(spec).cast("int"))
-
-
-def number_rows_by_range(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                         name: str = "rowNumber") -> DataFrame:
-    """Range-partitioned numbering that splits even one hot group over many tasks."""
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        raise RuntimeError("number_rows needs a checkpoint folder (spark.checkpoint.dir)")
-    key = encode_fields(*[F.col(c).cast("string") for c in group_cols])
-    staged = (
-        df.withColumn(_KEY, key)
-        .withColumn(_HASH, F.xxhash64(F.col(_KEY)))
-        .withColumn(_TIE, F.monotonically_increasing_id())
-    )
-    order = [F.col(_HASH), F.col(_KEY)] + [F.col(c).asc_nulls_first() for c in order_cols]
-    order.append(F.col(_TIE))
-    ranged = checkpointed(staged.repartitionByRange(*order).sortWithinPartitions(*order))
-
-    summary = ranged.select(_KEY).mapInPandas(_summarize, _SUMMARY).collect()
-    carries = _carries(summary)
-
-    helpers = [_HASH, _TIE]
-    out_schema = StructType(
-        [f for f in ranged.schema.fields if f.name not in helpers]
-        + [StructField(name, IntegerType(), False)]
-    )
-    numbered = ranged.mapInPandas(_numberer(carries, name, helpers), out_schema)
-    return numbered.drop(_KEY)
+    row = F.xxhash64(*(F.col(c) for c in df.columns))
+    hashed = F.pmod(row, F.lit(PARTS))
+    part = split if split is not None else F.col(order_cols[0]) if order_cols else hashed
+    fields = [F.col(c).cast("string") for c in group_cols]
+    # A fixed-size key: the join and the window share one exchange, and long values stay out of it.
+    key = F.unhex(F.sha2(encode_fields(*fields, F.col(_PART).cast("string")), 256))
+    placed = df.withColumn(_PART, part).withColumn(_KEY, key)
+
+    group = [F.unhex(F.sha2(encode_fields(*fields), 256)).alias("_nr_group")] if group_cols else [F.lit(0).alias("_nr_group")]
+    counts = placed.select(*group, _KEY, _PART).groupBy("_nr_group", _KEY, _PART).agg(F.count(F.lit(1)).alias("_nr_n"))
+    earlier = Window.partitionBy("_nr_group").orderBy(F.col(_PART).asc_nulls_first(), _KEY)
+    before = F.coalesce(F.sum("_nr_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = counts.select(F.col(_KEY), before.alias(_BEFORE))
+
+    # Without an order, a hash of the row makes a repeated task number its rows as the first did.
+    order = [F.col(c).asc_nulls_first() for c in order_cols] or [row]
+    within = Window.partitionBy(_KEY).orderBy(*order)
+    numbered = placed.join(offsets, _KEY).withColumn(name, (F.row_number().over(within) + F.col(_BEFORE)).cast(number_type))
+    return numbered.select(*(F.col(f"`{c}`") for c in df.columns if c != name), name)
+
+
+def id_range(column: str, size: int = 1 << 16) -> Column:
+    """The range of ``size`` ids that an integer id lies in; splits a group ordered by that id."""
+    return F.floor(F.col(column) / F.lit(size))

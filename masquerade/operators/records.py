@@ -15,7 +15,6 @@ from masquerade.functions.dates import (
     parse_load_date,
     utc_date,
 )
-from masquerade.operators.numbering import number_rows
 
 LATE_AFTER_DAYS = 2
 
@@ -146,14 +145,14 @@ def sample_rows(df: DataFrame, fraction: float, seed: int) -> DataFrame:
 
     ``DataFrame.sample`` depends on how rows fall into partitions; here the
     decision is a hash, so the same seed gives the same sample on any
-    cluster.  Identical rows are told apart by their copy number, given by the
-    skew-safe numbering, so even a row repeated millions of times is numbered
-    by many tasks.
+    cluster.  Identical rows are counted first, and each copy is then decided
+    by its number, so a row repeated millions of times travels once.
     """
     if not 0.0 <= fraction <= 1.0:
         raise ValueError("fraction must lie in [0, 1]")
     cols = df.columns
-    copies = number_rows(df, cols, (), name="_copy")
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
     h = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in cols], F.col("_copy"))
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
     return copies.where(u < F.lit(fraction)).select(*cols)

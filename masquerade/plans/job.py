@@ -31,7 +31,7 @@ from masquerade.functions.dates import parse_load_date
 from masquerade.functions.fakes import Vocabulary
 from masquerade.operators import pseudonymize as ps
 from masquerade.operators.materialize import checkpointed
-from masquerade.operators.numbering import number_rows
+from masquerade.operators.numbering import id_range, number_rows
 from masquerade.sources.files import RELEASE_COLUMNS, read_parquet, write_csv
 from masquerade.sources.landing import read_landed_csv
 from masquerade.sources.synthetic import generate_dataset
@@ -89,7 +89,8 @@ def daily_release(records: DataFrame, vocab: Vocabulary, key: bytes | str,
     complete = F.col("firstName").isNotNull() & F.col("lastName").isNotNull() & F.col("address").isNotNull()
     report = dated.groupBy("load_date").agg(F.sum((~complete).cast("long")).alias("dropped"))
     rows = dated.where(complete).select("load_date", "record_id", *ps.IDENTITY, "dateOfBirth")
-    numbered = number_rows(rows, ("load_date", *ps.IDENTITY), ("record_id", "dateOfBirth"))
+    numbered = number_rows(rows, ("load_date", *ps.IDENTITY), ("record_id", "dateOfBirth"),
+                           split=id_range("record_id"))
     faked = ps.with_fakes(numbered, vocab, key)
     release = faked.select(
         "load_date", "record_id", "rowNumber",

@@ -1,11 +1,11 @@
-"""Distributed row numbering against a brute-force count, with hot, NULL and tied groups."""
+"""Row numbering in parts against a brute-force count, with hot, NULL and tied groups."""
 
 import collections
 import random
 
-import pytest
+from pyspark.sql import functions as F
 
-from masquerade.operators.numbering import _carries, number_rows
+from masquerade.operators.numbering import id_range, number_rows
 
 
 def brute_force(rows):
@@ -34,47 +34,41 @@ def sample_rows(n=3000, seed=3):
     return rows
 
 
-@pytest.mark.parametrize("strategy", ["window", "range"])
-def test_numbers_match_brute_force(spark, strategy):
+def numbers(df):
+    return collections.Counter((r.g1, r.g2, r.o, r.rowNumber) for r in df.collect())
+
+
+def test_numbers_match_brute_force(spark):
+    rows = sample_rows()
+    df = spark.createDataFrame(rows, "g1 string, g2 string, o string").repartition(7)
+    assert numbers(number_rows(df, ("g1", "g2"), ("o",))) == brute_force(rows)
+
+
+def test_numbers_survive_coalesce_and_union(spark):
     rows = sample_rows()
     df = spark.createDataFrame(rows, "g1 string, g2 string, o string").repartition(7)
-    got = number_rows(df, ("g1", "g2"), ("o",), strategy=strategy).collect()
-    assert collections.Counter((r.g1, r.g2, r.o, r.rowNumber) for r in got) == brute_force(rows)
+    numbered = number_rows(df, ("g1", "g2"), ("o",))
+    assert numbers(numbered.coalesce(2)) == brute_force(rows)
+    twice = numbers(numbered.union(numbered))
+    assert twice == brute_force(rows) + brute_force(rows)
 
 
-def test_hot_group_spans_many_range_partitions(spark):
-    rows = [("HOT", "G", str(i % 50)) for i in range(20_000)] + [("cold", "G", "x")]
-    df = spark.createDataFrame(rows, "g1 string, g2 string, o string")
+def test_numbers_without_groups_or_order(spark):
+    df = spark.range(5000).select((F.col("id") % 7).alias("v"))
+    got = sorted(r.n for r in number_rows(df, (), (), name="n", number_type="bigint").collect())
+    assert got == list(range(1, 5001))
+    assert number_rows(df.where("v > 100"), ("v",), ()).count() == 0
+
+
+def test_hot_group_is_spread_over_many_tasks(spark):
+    df = spark.range(20_000).select(F.lit("HOT").alias("g"), F.col("id").alias("o"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.shuffle.partitions", "16")
     try:
-        got = number_rows(df, ("g1", "g2"), ("o",), strategy="range")
-        numbers = sorted(r.rowNumber for r in got.where("g1 = 'HOT'").collect())
-        spread = got.where("g1 = 'HOT'").rdd.glom().map(len).filter(lambda n: n > 0).count()
+        got = number_rows(df, ("g",), ("o",), split=id_range("o", 100))
+        rows = got.withColumn("task", F.spark_partition_id()).collect()
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert numbers == list(range(1, 20_001))
-    assert spread > 4
-
-
-def test_auto_picks_range_above_the_group_limit(spark):
-    rows = [("A", "B", str(i)) for i in range(500)]
-    df = spark.createDataFrame(rows, "g1 string, g2 string, o string")
-    spark.conf.set("spark.masquerade.numbering.maxGroupRows", "100")
-    try:
-        plan = number_rows(df, ("g1", "g2"), ("o",))._jdf.queryExecution().executedPlan().toString()
-    finally:
-        spark.conf.unset("spark.masquerade.numbering.maxGroupRows")
-    assert "MapInPandas" in plan or "PythonMapInArrow" in plan or "MapInArrow" in plan
-
-
-def test_carries_follow_a_group_across_partitions():
-    Row = collections.namedtuple("Row", "pid first_key first_n last_key last_n total")
-    summary = [
-        Row(0, "a", 2, "b", 3, 5),
-        Row(1, "b", 4, "b", 4, 4),
-        Row(2, "b", 1, "c", 2, 3),
-        Row(3, "d", 1, "d", 1, 1),
-    ]
-    assert _carries(summary) == {1: ("b", 3), 2: ("b", 7)}
+    assert all(r.rowNumber == r.o + 1 for r in rows)
+    assert max(collections.Counter(r.task for r in rows).values()) < 5000

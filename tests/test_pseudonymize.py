@@ -192,16 +192,18 @@ def test_key_pads_are_hidden_from_plan_text(spark, vocab):
     assert ipad.hex().upper()[:32] not in text and opad.hex().upper()[:32] not in text
 
 
-def test_release_plan_has_one_exchange_and_no_python_stage(spark, vocab, sf001):
+def test_release_plan_moves_rows_once_and_has_no_python_stage(spark, vocab, sf001):
     records = spark.read.parquet(os.path.join(sf001, "customer_records.parquet"))
     out = ps.pseudonymize(records, vocab, key=KEY)
     plan = out._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    exchanges = re.findall(r"Exchange hashpartitioning.*\n[ :|]*\+- (.*)", plan)
+    # the rows themselves, and two exchanges of counts that are folded before or after
+    assert len(exchanges) == 3 and sum("HashAggregate" in below for below in exchanges) == 2, exchanges
     assert "Python" not in plan and "ArrowEval" not in plan
     assert re.search(r"FileScan parquet \[firstName#\d+,lastName#\d+,address#\d+,dateOfBirth#\d+\]", plan)
 
 
-def test_placeholder_holding_a_third_of_rows_takes_the_range_path(spark, vocab):
+def test_placeholder_holding_a_third_of_rows_is_numbered_in_parts(spark, vocab):
     # 300,000 made-up records; one placeholder identity holds a third of them
     rows = spark.range(300_000).select(
         F.when(F.col("id") % 3 == 0, F.lit("GUEST")).otherwise(F.concat(F.lit("P"), (F.col("id") % 5000).cast("string")))
@@ -211,16 +213,12 @@ def test_placeholder_holding_a_third_of_rows_takes_the_range_path(spark, vocab):
         F.date_format(F.date_sub(F.lit("2000-01-01").cast("date"), (F.col("id") % 9000).cast("int")), "yyyy-MM-dd")
         .alias("dateOfBirth"),
     )
-    spark.conf.set("spark.masquerade.numbering.maxGroupRows", "50000")
-    try:
-        out = ps.pseudonymize(rows, vocab, key=KEY)
-        plan = out._jdf.queryExecution().executedPlan().toString()
-        counts = out.groupBy("firstName", "lastName", "address").agg(
+    out = ps.pseudonymize(rows, vocab, key=KEY)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    counts = out.groupBy("firstName", "lastName", "address").agg(
             F.count(F.lit(1)).alias("k"), F.min("rowNumber").alias("lo"), F.max("rowNumber").alias("hi"),
             F.countDistinct("rowNumber").alias("d")).collect()
-    finally:
-        spark.conf.unset("spark.masquerade.numbering.maxGroupRows")
-    assert "MapInPandas" in plan or "MapInArrow" in plan
+    assert "Python" not in plan and "Arrow" not in plan and "Pandas" not in plan
     assert len(counts) == 5001
     assert all(r.lo == 1 and r.hi == r.k == r.d for r in counts)
     assert max(r.k for r in counts) == 100_000
