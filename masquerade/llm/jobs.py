@@ -7,10 +7,13 @@ ids, scores and digests rather than the texts themselves.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masquerade.llm.languages import fit_languages, identify_languages
+from masquerade.llm.packing import pack, pieces
 from masquerade.llm.passages import repeated_passages
 from masquerade.llm.quality import fit_quality, score_quality
 from masquerade.llm.samples import bounded_sample
@@ -113,3 +116,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return balanced_shards(rows, F.array("text_hash"), SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each tokenised document lies in the training sequences."""
+    return pack(pieces(_documents(spark, folder), tokenizer_file()))
