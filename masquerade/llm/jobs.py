@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from masquerade.llm.contamination import contaminated
 from masquerade.llm.languages import fit_languages, identify_languages
 from masquerade.llm.packing import pack, pieces
 from masquerade.llm.passages import repeated_passages
@@ -126,3 +127,8 @@ def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
     return pack(pieces(_documents(spark, folder), tokenizer_file()))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents contain which items of ``<folder>/benchmark.parquet``, and with how many edits."""
+    return contaminated(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
