@@ -12,9 +12,11 @@ and a join on length class and rank puts every piece into its place.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,42 +35,71 @@ STEP = 8
 #: The program is solved once no solution can need fewer sequences by more than this share.
 GAP = 0.0005
 #: Words whose ids a task remembers, at most; then it starts afresh.
-WORDS = 300_000
+WORDS = 1_000_000
+
+
+_WORD = re.compile(r"([a-zß-öø-ÿ]+)([^\w\s'<]*)")
+
+
+class _Remembered(dict):
+    """A dictionary that works out what it doesn't hold yet."""
+
+    def __init__(self, find: Callable[[str], bytes]):
+        super().__init__()
+        self._find = find
+
+    def __missing__(self, key: str) -> bytes:
+        found = self[key] = self._find(key)
+        return found
 
 
 class WordTokenizer:
     """Token ids of texts, remembering the ids of words seen before.
 
-    That is exact for tokenizers that never join characters across white space,
-    which a probe tests; others get each text whole.
+    That is exact for tokenizers that never join characters across white space.
+    If the tokenizer also ignores case and parts letters from other signs, plain
+    words go straight to its model.  Probes test both; without the first, each
+    text is tokenised whole.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        parts = ["It's", "", "3 one", "été,", "two.", "", "(x)"]
-        self._by_word = all(
-            self._encode([gap.join(parts)])[0] == b"".join(self._encode(parts)) for gap in (" ", "\n"))
-        self._known: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
-
-    def ids(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self._whole = Tokenizer.from_file(path)
+        self._model = self._whole.model
+        self._bytes = Tokenizer(self._model)
+        self._bytes.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        parts = ["It's", "3rd", "été,", "TWO...", "Über-all", "(x)", "Ça", "nightingales!?"]
+        self._by_word = all(self._encode(gap.join(parts)) == b"".join(map(self._encode, parts)) for gap in (" ", "\n", "  "))
+        self._parts = _Remembered(self._part)
+        self._words = _Remembered(self._word)
+        self._plain = all(
+            self._encode(word + sign) == self._part(word.lower()) + (self._part(sign) if sign else b"")
+            for word in ("Été", "TWO", "über", "Nightingales", "a") for sign in ("", ".", "!?", "***", "\"),"))
+
+    def _encode(self, text: str) -> bytes:
+        return array("I", self._whole.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _part(self, part: str) -> bytes:
+        if part.isascii():
+            return array("I", [token.id for token in self._model.tokenize(part)]).tobytes()
+        return array("I", self._bytes.encode(part, add_special_tokens=False).ids).tobytes()
+
+    def _word(self, word: str) -> bytes:
+        plain = _WORD.fullmatch(word.lower()) if self._plain else None
+        if not plain:
+            return self._encode(word)
+        return self._parts[plain[1]] + (self._parts[plain[2]] if plain[2] else b"")
+
+    def ids(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit numbers."""
         if not self._by_word:
-            yield from self._encode(texts)
-            return
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self._known) > WORDS:
-            self._known.clear()
-        new = list(set().union(*split).difference(self._known))
-        self._known.update(zip(new, self._encode(new)))
-        for words in split:
-            yield b"".join(map(self._known.__getitem__, words))
+            return self._encode(text)
+        for known in (self._words, self._parts):
+            if len(known) > WORDS:
+                known.clear()
+        return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _TOKENIZERS: dict[str, WordTokenizer] = {}
@@ -88,9 +119,8 @@ def pieces(docs: DataFrame, tokenizer: str, length: int = LENGTH, end_id: int =
         for batch in batches:
             for part in slices(batch, "text"):
                 owner, start, size, check, total, content = [], [], [], [], [], []
-                texts = [text or "" for text in part.column("text").to_pylist()]
-                for i, ids in enumerate(known.ids(texts)):
-                    ids += end
+                for i, text in enumerate(part.column("text")):
+                    ids = known.ids(text.as_py() or "") + end
                     for at in range(0, len(ids), 4 * length):
                         piece = ids[at:at + 4 * length]
                         owner.append(i)
