@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from masquerade.llm.contamination import contaminated
 from masquerade.llm.languages import fit_languages, identify_languages
+from masquerade.llm.near_duplicates import near_duplicates
 from masquerade.llm.packing import pack, pieces
 from masquerade.llm.passages import repeated_passages
 from masquerade.llm.quality import fit_quality, score_quality
@@ -132,3 +133,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents contain which items of ``<folder>/benchmark.parquet``, and with how many edits."""
     return contaminated(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-identical texts that each document belongs to, and how many texts are near its own."""
+    return near_duplicates(_documents(spark, folder))
