@@ -8,8 +8,10 @@ components of that bipartite graph, found by min-label propagation:
 1. each key takes the smallest label among its records (a partial aggregate,
    so a hot key is folded map-side);
 2. each record takes the smallest label among its keys;
-3. each record then jumps to its label's label (pointer jumping), which halves
-   long chains.
+3. each record then takes the label of the record that its label names, and
+   passes its own new label to the record that its old label named.  The two
+   together settle a chain in a number of rounds that grows with the logarithm
+   of its length, whatever the order of the ids.
 
 Each round's labels are written as a table in the session's checkpoint
 folder, cutting the lineage so that a lost executor costs one round, and the
@@ -31,7 +33,6 @@ from masquerade.operators.materialize import stored
 from masquerade.operators.numbering import id_range, number_rows
 from masquerade.operators.pseudonymize import IDENTITY, drop_null_identities
 
-MAX_ROUNDS = 64
 log = logging.getLogger("masquerade.clusters")
 
 
@@ -52,35 +53,32 @@ def link_keys(records: DataFrame) -> DataFrame:
     return edges.where(F.col("key").isNotNull()).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """(record_id, label): the smallest record_id of each record's component.
 
-    Each edge carries its record's current label, so a round needs no join
-    with the previous labels: the old label travels with the edges.  Edges
-    and labels are written as tables, so every round starts from stored data.
+    Edges carry their record's current label, so a round needs no join with the
+    previous labels.  What a join reads besides the records is stored first:
+    adaptive execution can then split the rows of a hot key.
     """
     edges = stored(edges, "edges")
     tagged = edges.withColumn("label", F.col("record_id"))
-    for round_no in range(1, max_rounds + 1):
-        key_min = tagged.groupBy("key").agg(F.min("label").alias("kl"))
-        per_record = tagged.join(key_min, "key").groupBy("record_id").agg(
+    round_no = 0
+    while True:
+        round_no += 1
+        key_min = stored(tagged.groupBy("key").agg(F.min("label").alias("kl")), "keys")
+        per_record = stored(tagged.join(key_min, "key").groupBy("record_id").agg(
             F.min("kl").alias("rl"), F.min("label").alias("old")
-        )
+        ), "records")
+        told = per_record.where("rl < old").groupBy(F.col("old").alias("record_id")).agg(F.min("rl").alias("told"))
+        met = per_record.join(told, "record_id", "left").withColumn("rl", F.least("rl", F.coalesce("told", "rl")))
         jumps = per_record.select(F.col("record_id").alias("via"), F.col("rl").alias("jump"))
-        hop = per_record.join(jumps, F.col("rl") == F.col("via"), "left")
-        labels = stored(
-            hop.select(
-                "record_id",
-                F.least("rl", F.coalesce("jump", "rl")).alias("label"),
-                (F.least("rl", F.coalesce("jump", "rl")) < F.col("old")).alias("_moved"),
-            ),
-            "labels",
-        )
+        hop = met.join(jumps, F.col("rl") == F.col("via"), "left")
+        label = F.least("rl", F.coalesce("jump", "rl"))
+        labels = stored(hop.select("record_id", label.alias("label"), (label < F.col("old")).alias("_moved")), "labels")
         log.info("component round %d done", round_no)
         if labels.where("_moved").isEmpty():
             return labels.select("record_id", "label")
         tagged = edges.join(labels.select("record_id", "label"), "record_id")
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
 
 
 def identity_clusters(records: DataFrame) -> DataFrame:
@@ -90,7 +88,7 @@ def identity_clusters(records: DataFrame) -> DataFrame:
     clustered = ids.join(labels, "record_id", "left").select(
         "record_id", F.coalesce("label", "record_id").alias("cluster_id")
     )
-    sizes = clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    sizes = stored(clustered.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")), "sizes")
     return clustered.join(sizes, "cluster_id").select("record_id", "cluster_id", "cluster_size")
 
 
