@@ -6,8 +6,8 @@ one vertex, so copies cost nothing further.
 1. Each tree of the forest sorts the vertices by a sequence of minimal hashes, a
    prefix trie.  Matched prefixes are shortened, from the full depth down to the
    depth at which the trees together find a pair at the threshold with the
-   recall asked for.  Every shared prefix links its vertices to the two that come
-   first and last in an order drawn for that tree, never all pairs.
+   recall asked for.  Every shared prefix links its vertices to the one that
+   comes first in an order drawn for that tree, never all pairs.
 2. Links whose signatures agree too little are dropped.  What stays connects
    groups that may be near.
 3. Inside a group all pairs are verified on the full shingle sets, in blocks, so
@@ -110,10 +110,9 @@ def _candidates(vertices: DataFrame, threshold: float) -> DataFrame:
     """record_id and key: vertices that share the key of a vertex whose signature is like theirs."""
     placed = vertices.select("vertex", F.explode("keys").alias("prefix"))
     drawn = F.struct(F.xxhash64("vertex", "prefix").alias("draw"), F.col("vertex").alias("leader"))
-    ends = placed.groupBy("prefix").agg(
-        F.min(drawn)["leader"].alias("a"), F.max(drawn)["leader"].alias("b")).where("a <> b")
-    ends = stored(ends, "prefixes")  # so that a very common prefix can be split in the join
-    pairs = placed.join(ends, "prefix").select("vertex", F.explode(F.array("a", "b")).alias("leader"))
+    first = placed.groupBy("prefix").agg(F.min(drawn)["leader"].alias("leader"), F.count(F.lit(1)).alias("n"))
+    first = stored(first.where("n > 1").drop("n"), "prefixes")  # so that a very common prefix can be split in the join
+    pairs = placed.join(first, "prefix")
     pairs = pairs.where("vertex <> leader").select(
         F.least("vertex", "leader").alias("a"), F.greatest("vertex", "leader").alias("b")).distinct()
     signs = vertices.select("vertex", "signature")
