@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masquerade.llm.contamination import contaminated
+from masquerade.llm.fingerprints import compare_with_next
 from masquerade.llm.languages import fit_languages, identify_languages
 from masquerade.llm.near_duplicates import near_duplicates
 from masquerade.llm.packing import pack, pieces
@@ -138,3 +139,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near-identical texts that each document belongs to, and how many texts are near its own."""
     return near_duplicates(_documents(spark, folder))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and how it changes when half of the text is replaced."""
+    return compare_with_next(_documents(spark, folder))

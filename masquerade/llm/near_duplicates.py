@@ -40,10 +40,11 @@ BLOCK = 512
 
 
 def prefix_depths(threshold: float, recall: float) -> list[int]:
-    """Prefix lengths from the full depth to the longest at which all trees reach ``recall``."""
-    enough = [d for d in range(1, DEPTH + 1) if 1 - (1 - threshold ** d) ** TREES >= recall]
-    last = max(enough, default=1)
-    return sorted({DEPTH, last}, reverse=True)
+    """The longest prefix at which all trees together reach ``recall``; what shares a longer one shares it too."""
+    for depth in range(DEPTH, 1, -1):
+        if 1 - (1 - threshold ** depth) ** TREES >= recall:
+            return [depth]
+    return [1]
 
 
 def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
