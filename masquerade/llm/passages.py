@@ -90,11 +90,11 @@ def repeated_passages(docs: DataFrame, window: int = WINDOW, chunk_bytes: int =
         later = np.zeros(len(every), dtype=bool)
         later[order[1:]] = every[order[1:]] == every[order[:-1]]
         flags = np.split(later, ends[:-1])
-        told = [i for i, f in enumerate(flags) if f.any()]
+        told = pa.array([i for i, f in enumerate(flags) if f.any()], pa.int64())
         return pa.table({
             "chunk": table.column("chunk").take(told),
             "bucket": table.column("bucket").take(told),
-            "seen": pa.array([np.packbits(flags[i]).tobytes() for i in told], pa.binary()),
+            "seen": pa.array([np.packbits(flags[i]).tobytes() for i in told.to_pylist()], pa.binary()),
         })
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
