@@ -129,3 +129,11 @@ def test_cluster_release_is_consistent(spark):
     complete = recs.dropna(subset=["firstName", "lastName", "address"])
     assert row.ok and row.rownumber_ok and row.fakes_per_cluster_max == 1
     assert row.rows == len(complete)
+
+
+def test_long_chain_with_descending_ids_is_one_component(spark):
+    from masquerade.operators.clusters import connected_components
+
+    links = [(300 - i, k) for i in range(300) for k in (i, i + 1)]
+    found = connected_components(spark.createDataFrame(links, "record_id long, key long")).collect()
+    assert len(found) == 300 and {r.label for r in found} == {1}
