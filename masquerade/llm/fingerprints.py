@@ -5,11 +5,16 @@ texts share, stays on a character or moves on.  Texts that differ by a few edits
 then agree at most steps of their walks.  A fingerprint holds what the walk sees
 at evenly spaced steps, between 128 and 256 of them: the spacing is a power of
 two, so the fingerprints of a short and a long text have steps in common.
+
+Edited copies are found in bands: each samples a few steps, texts that agree at
+all of them are candidates, and their whole fingerprints decide.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -18,9 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masquerade.llm.chunks import ordered_chunks
-from masquerade.llm.textarrays import mix
+from masquerade.llm.links import leader_links
+from masquerade.llm.textarrays import mix, slices
+from masquerade.operators.clusters import connected_components
+from masquerade.operators.materialize import stored
 
 SAMPLES = 128
+#: Likeness from which two texts count as copies of each other, and the share of such pairs that some band finds.
+THRESHOLD, RECALL = 0.8, 0.99
+#: Steps that one band samples.
+SAMPLED = 8
 CHUNK_BYTES = 8 << 20
 _PERIOD, _CLASSES = 4096, 64
 
@@ -73,6 +85,85 @@ def likeness(left: str, right: str) -> float:
     return float((p[:least] == q[:least]).sum() / most) if most else 1.0
 
 
+def _draws(threshold: float, recall: float) -> np.ndarray:
+    """Places to sample, as shares of a walk's span: one row for each band.
+
+    Half of a band's places lie in each half of the span, as a walk may end soon
+    after the middle.  Fingerprints at the threshold then agree at all of them
+    with at least the chance that the number of bands is worked out from.
+    """
+    chance = max(2 * threshold - 1, 0.1) ** (SAMPLED // 2)
+    bands = math.ceil(math.log(1 - recall) / math.log(1 - chance))
+    return (np.random.default_rng(29).random((bands, SAMPLED)) + np.arange(SAMPLED) % 2) / 2
+
+
+def band_keys(fingerprint: str, draws: np.ndarray, threshold: float) -> np.ndarray:
+    """A key for each band; fingerprints with one key agree at all places that the band samples."""
+    level, seen = fingerprint.split(":")
+    level, seen = int(level), np.frombuffer(bytes.fromhex(seen), dtype=np.uint8).astype(np.uint64)
+    if not len(seen):
+        return np.zeros(0, dtype=np.int64)
+    own, keys = level + (len(seen) - 1).bit_length(), []
+    # A walk that nearly fills its span may be near one that has just outgrown it.
+    for span in range(own, own + 1 + (len(seen) << level >= threshold * (1 << own))):
+        spacing = max(0, span - SAMPLES.bit_length())
+        place = (draws * (1 << (span - spacing))).astype(np.int64) << (spacing - level)
+        values = np.where(place < len(seen), seen[np.minimum(place, len(seen) - 1)], np.uint64(256))
+        key = np.arange(len(draws), dtype=np.uint64) * np.uint64(64) + np.uint64(span)
+        for column in values.T:
+            key = mix(mix(key) + column)
+        keys.append(key.view(np.int64))
+    return np.concatenate(keys)
+
+
+def edited_copies(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
+    """doc_id, class_id and fingerprint of each row of ``docs``.
+
+    ``class_id`` is the smallest doc_id among the texts that are connected by
+    fingerprints with a likeness of ``threshold`` or more.  Bands of sampled steps
+    propose the links, and the whole fingerprints decide on them.  A row whose
+    text is null or empty is a class of its own.  Other columns are ignored.
+    """
+    draws = _draws(threshold, recall)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                prints = fingerprints([t or "" for t in part.column("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(prints, pa.string())],
+                                                 names=["doc_id", "fingerprint"])
+
+    def band(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = [band_keys(p, draws, threshold) for p in batch.column("fingerprint").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("vertex"), pa.array(keys, pa.list_(pa.int64()))],
+                                             names=["vertex", "keys"])
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = pa.array([likeness(x, y) >= threshold for x, y in zip(
+                batch.column("left").to_pylist(), batch.column("right").to_pylist())], pa.bool_())
+            yield pa.RecordBatch.from_arrays([batch.column(c).filter(near) for c in ("a", "b")], names=["a", "b"])
+
+    sketched = docs.select("doc_id", "text").mapInArrow(sketch, f"doc_id {id_type}, fingerprint string")
+    sketched = stored(sketched.withColumn("vertex", F.when(F.col("fingerprint") != "0:", F.xxhash64("fingerprint"))), "prints")
+    one = stored(sketched.where(F.col("vertex").isNotNull()).groupBy("vertex").agg(
+        F.min("doc_id").alias("first"), F.first("fingerprint").alias("fingerprint")), "vertices")
+    placed = one.select("vertex", "fingerprint").mapInArrow(band, "vertex bigint, keys array<bigint>")
+    pairs = leader_links(stored(placed, "bands").select("vertex", F.explode("keys").alias("key")))
+    prints = one.select("vertex", "fingerprint")
+    both = pairs.join(prints.toDF("a", "left"), "a").join(prints.toDF("b", "right"), "b")
+    links = both.select("a", "b", "left", "right").mapInArrow(verify, "a bigint, b bigint")
+    parts = connected_components(links.select(F.explode(F.array("a", "b")).alias("record_id"), F.col("a").alias("key")).distinct())
+    named = one.select("vertex", "first").join(parts.toDF("vertex", "part"), "vertex", "left").withColumn(
+        "part", F.coalesce("part", "vertex"))
+    firsts = stored(named.groupBy("part").agg(F.min("first").alias("class_id")), "firsts")
+    classes = stored(named.join(firsts, "part").select("vertex", "class_id"), "classes")
+    return sketched.join(classes, "vertex", "left").select(
+        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "fingerprint")
+
+
 def compare_with_next(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Fingerprints of each row, of its half-replaced text, and their likeness.
 

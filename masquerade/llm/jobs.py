@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masquerade.llm.contamination import contaminated
-from masquerade.llm.fingerprints import compare_with_next
+from masquerade.llm.fingerprints import compare_with_next, edited_copies
 from masquerade.llm.languages import fit_languages, identify_languages
 from masquerade.llm.near_duplicates import near_duplicates
 from masquerade.llm.packing import pack, pieces
@@ -144,3 +144,8 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint, and how it changes when half of the text is replaced."""
     return compare_with_next(_documents(spark, folder))
+
+
+def edited_document_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of each document among texts that a few edits turn into one another."""
+    return edited_copies(_documents(spark, folder))

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from masquerade.llm.links import leader_links
 from masquerade.llm.textarrays import (
     code_points, folded_letters, mix, runs, slices, unique_per_text, window_hashes, word_hashes,
 )
@@ -109,13 +110,7 @@ def _vertices(docs: DataFrame, words: int, depths: list[int]) -> DataFrame:
 
 def _candidates(vertices: DataFrame, threshold: float) -> DataFrame:
     """record_id and key: vertices that share the key of a vertex whose signature is like theirs."""
-    placed = vertices.select("vertex", F.explode("keys").alias("prefix"))
-    drawn = F.struct(F.xxhash64("vertex", "prefix").alias("draw"), F.col("vertex").alias("leader"))
-    first = placed.groupBy("prefix").agg(F.min(drawn)["leader"].alias("leader"), F.count(F.lit(1)).alias("n"))
-    first = stored(first.where("n > 1").drop("n"), "prefixes")  # so that a very common prefix can be split in the join
-    pairs = placed.join(first, "prefix")
-    pairs = pairs.where("vertex <> leader").select(
-        F.least("vertex", "leader").alias("a"), F.greatest("vertex", "leader").alias("b")).distinct()
+    pairs = leader_links(vertices.select("vertex", F.explode("keys").alias("key")))
     signs = vertices.select("vertex", "signature")
     both = pairs.join(signs.toDF("a", "left"), "a").join(signs.toDF("b", "right"), "b")
     # Three standard deviations below the threshold.

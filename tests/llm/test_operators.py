@@ -114,6 +114,24 @@ def test_fingerprints_follow_edits(spark):
     assert fingerprints.compare_with_next(odd(spark)).count() == 12
 
 
+def test_edited_copies_match_all_pairs_of_fingerprints(spark):
+    texts = []
+    for i, size in enumerate([30, 90, 200, 257, 400, 900, 1500, 3000]):
+        text = LONG[i * 7000:i * 7000 + size]
+        # Copies with one more character, so that some outgrow the span of their original.
+        texts += [text, text[:size // 3] + "#" + text[size // 3:], text + "!", text]
+    prints = fingerprints.fingerprints(texts)
+    expected = list(range(len(texts)))
+    for _ in texts:
+        for i, left in enumerate(prints):
+            expected[i] = min(expected[j] for j, right in enumerate(prints) if fingerprints.likeness(left, right) >= 0.8)
+    found = {r.doc_id: r.class_id for r in fingerprints.edited_copies(table(spark, texts)).collect()}
+    assert [found[i] for i in range(len(texts))] == expected and len(set(expected)) < len(texts) / 2
+    rows = fingerprints.edited_copies(odd(spark)).collect()
+    assert len(rows) == 12 and {(0, 0), (1, 1), (5, 5), (6, 5), (8, 7)} <= {(r.doc_id, r.class_id) for r in rows}
+    assert fingerprints.edited_copies(odd(spark).limit(0)).count() == 0
+
+
 def test_classifiers_on_clear_cases_and_odd_rows(spark):
     rows = [(i, f"{words(i % 7, 20)} {'scum idiot' if i % 4 == 0 else 'kind'}", int(i % 4 == 0)) for i in range(200)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
