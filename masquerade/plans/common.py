@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-import logging
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from masquerade.functions.fakes import Vocabulary
 
-log = logging.getLogger("masquerade")
+KEY_CONF, KEY_ENV = "spark.masquerade.secret", "MASQUERADE_KEY"
+"""Session setting, and environment variable, holding the pseudonymization key.
 
-KEY_CONF = "spark.masquerade.key"
-"""Session setting holding the pseudonymization key of the named jobs."""
+Spark redacts settings whose names contain ``secret`` from logs."""
 
-SAMPLE_KEY = "masquerade-sample-tables-key"
-"""Key the named jobs fall back to when no key is configured.
-
-It makes runs over sample tables reproducible and comparable with SQL
-written against the same tables.  It is public, so it must never protect real
-data: production runs set ``spark.masquerade.key`` or use the command-line job,
-which refuses to run without a secret key.
-"""
+NEXT_KEY_CONF, NEXT_KEY_ENV = "spark.masquerade.secret.next", "MASQUERADE_NEXT_KEY"
+"""The same for the key that a rotation moves to."""
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,12 +23,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def _key(spark: SparkSession, setting: str, variable: str) -> str:
+    key = spark.conf.get(setting, None) or os.environ.get(variable)
+    if not key:
+        raise RuntimeError(f"no key: set {setting} or the environment variable {variable}")
+    return key
+
+
 def job_key(spark: SparkSession) -> str:
-    key = spark.conf.get(KEY_CONF, None)
-    if key:
-        return key
-    log.warning("no %s set; using the public sample key", KEY_CONF)
-    return SAMPLE_KEY
+    """The key that fakes are made with; without one a job refuses to run."""
+    return _key(spark, KEY_CONF, KEY_ENV)
+
+
+def next_key(spark: SparkSession) -> str:
+    """The key of a rotation, which must not follow from the old one."""
+    key = _key(spark, NEXT_KEY_CONF, NEXT_KEY_ENV)
+    if key == job_key(spark):
+        raise RuntimeError("the next key equals the current one")
+    return key
 
 
 def vocabulary(spark: SparkSession, folder: str) -> Vocabulary:

@@ -22,7 +22,7 @@ import logging
 import os
 import posixpath
 import sys
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,28 +32,31 @@ from masquerade.functions.fakes import Vocabulary
 from masquerade.operators import pseudonymize as ps
 from masquerade.operators.materialize import checkpointed
 from masquerade.operators.numbering import id_range, number_rows
+from masquerade.plans.common import KEY_ENV
 from masquerade.sources.files import RELEASE_COLUMNS, read_parquet, write_csv
 from masquerade.sources.landing import read_landed_csv
 from masquerade.sources.synthetic import generate_dataset
 
 log = logging.getLogger("masquerade.job")
 
-KEY_ENV = "MASQUERADE_KEY"
 KEY_REDACTION = r"(?i)(0x|X')[0-9a-f]{16,}"
 """Pattern hiding long binary literals (the HMAC key pads) in plan text and column names."""
 
 
-def _normal(path: str) -> str:
-    scheme, sep, rest = path.partition(":")
-    if sep and "/" not in scheme:
-        path = rest
-    return posixpath.normpath("/" + path.lstrip("/")) if path.startswith("/") else posixpath.normpath(path)
+def _located(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The store and the absolute folder that Hadoop reads ``path`` as."""
+    hadoop, conf = spark._jvm.org.apache.hadoop.fs, spark._jsc.hadoopConfiguration()
+    where = hadoop.Path(path)
+    # Only a relative path needs the working folder of the default store.
+    base = hadoop.Path("/") if where.isAbsolute() else hadoop.FileSystem.get(conf).getWorkingDirectory()
+    uri = where.makeQualified(hadoop.FileSystem.getDefaultUri(conf), base).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}", posixpath.normpath("/" + uri.getPath().lstrip("/"))
 
 
-def check_paths(input_path: str, output_path: str) -> None:
+def check_paths(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Refuse equal or nested input and output folders: overwriting would destroy the input."""
-    a, b = _normal(input_path), _normal(output_path)
-    if a == b or a.startswith(b.rstrip("/") + "/") or b.startswith(a.rstrip("/") + "/"):
+    (store, a), (other, b) = _located(spark, input_path), _located(spark, output_path)
+    if store == other and (a == b or a.startswith(b.rstrip("/") + "/") or b.startswith(a.rstrip("/") + "/")):
         raise ValueError(f"input {input_path!r} and output {output_path!r} must not overlap")
 
 
@@ -71,7 +74,7 @@ def run_pseudonymize_job(
     The input is parsed and checked in full before anything is written, so a
     malformed file fails the run with the output folder untouched.
     """
-    check_paths(input_path, output_path)
+    check_paths(spark, input_path, output_path)
     records = checkpointed(read_landed_csv(spark, input_path))
     dropped = sum(r["dropped"] for r in null_key_drops(records).collect())
     log.info("dropped %d rows with a NULL identity part", dropped)
@@ -80,14 +83,21 @@ def run_pseudonymize_job(
     return 0
 
 
+def _as_date(day: dt.date | str) -> dt.date:
+    return day if isinstance(day, dt.date) else dt.date.fromisoformat(day)
+
+
 def daily_release(records: DataFrame, vocab: Vocabulary, key: bytes | str,
-                  dates: Iterable | None = None) -> tuple[DataFrame, DataFrame]:
-    """(release rows with load_date, NULL-key drops per load date) for the chosen dates."""
+                  dates: Sequence[dt.date | str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """(release rows with load_date, released rows and NULL-key drops per load date) for the chosen dates."""
+    if dates is not None:  # on the column as it is stored, so that the filter reaches the scan
+        records = records.where(F.col("etl_date").isin(sorted({
+            f"{day}/{month}/{d.year:04d}" for d in map(_as_date, dates)
+            for day in (d.day, f"{d.day:02d}") for month in (d.month, f"{d.month:02d}")})))
     dated = records.withColumn("load_date", parse_load_date(F.col("etl_date")))
-    if dates is not None:
-        dated = dated.where(F.col("load_date").isin([F.lit(d).cast("date") for d in dates]))
     complete = F.col("firstName").isNotNull() & F.col("lastName").isNotNull() & F.col("address").isNotNull()
-    report = dated.groupBy("load_date").agg(F.sum((~complete).cast("long")).alias("dropped"))
+    report = dated.groupBy("load_date").agg(
+        F.sum(complete.cast("long")).alias("released"), F.sum((~complete).cast("long")).alias("dropped"))
     rows = dated.where(complete).select("load_date", "record_id", *ps.IDENTITY, "dateOfBirth")
     numbered = number_rows(rows, ("load_date", *ps.IDENTITY), ("record_id", "dateOfBirth"),
                            split=id_range("record_id"))
@@ -114,6 +124,17 @@ def write_daily_release(release: DataFrame, path: str) -> None:
     )
 
 
+def empty_dates(release: DataFrame, report: DataFrame, path: str, dates: Sequence[dt.date | str]) -> None:
+    """Overwrite with no rows the partitions of those ``dates`` that a rerun released nothing for.
+
+    :func:`write_daily_release` leaves them as they were, with the rows of the earlier run.
+    """
+    released = {row["load_date"] for row in report.where("released > 0").select("load_date").collect()}
+    nothing = release.sparkSession.createDataFrame([], release.drop("load_date").schema).coalesce(1)
+    for day in {_as_date(d) for d in dates} - released:
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/load_date={day.isoformat()}")
+
+
 def _key_from(args: argparse.Namespace) -> bytes:
     if args.key_file:
         with open(args.key_file, "rb") as fh:
@@ -142,7 +163,7 @@ def main(argv: list[str] | None = None) -> int:
     )
     vocab = Vocabulary.from_table(read_parquet(spark, args.vocab))
     if args.generate:
-        check_paths(args.input, args.output)
+        check_paths(spark, args.input, args.output)
         generate_input(spark, vocab, args.input, args.generate, args.seed)
     return run_pseudonymize_job(spark, args.input, args.output, vocab, key)
 

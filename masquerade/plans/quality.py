@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from masquerade.operators import checks, mapping as mp
 from masquerade.operators import pseudonymize as ps
+from masquerade.operators.materialize import stored
 from masquerade.operators.numbering import number_rows
-from masquerade.plans.common import job_key, read_table, vocabulary, work_folder
+from masquerade.plans.common import job_key, next_key, read_table, vocabulary, work_folder
 from masquerade.sources import landing
 
 
@@ -68,7 +69,8 @@ def shared_mapping_release(spark: SparkSession, folder: str) -> DataFrame:
 
 def release_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     recs = _records(spark, folder)
-    mapping = ps.build_mapping(recs, vocabulary(spark, folder), job_key(spark))
+    # Stored first, so that adaptive execution can split a hot identity's records in the join.
+    mapping = stored(ps.build_mapping(recs, vocabulary(spark, folder), job_key(spark)), "mapping")
     return checks.release_consistency(recs, audited_release(recs, mapping))
 
 
@@ -92,7 +94,7 @@ def cross_source_consistency(spark: SparkSession, file_records: DataFrame, recor
 
 def cross_source_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
     files = read_table(spark, folder, "landed_files")
-    parsed = landing.parse_files(files)
+    parsed = stored(landing.parse_files(files), "parsed")  # read twice below
     accepted = landing.accepted_records(parsed, landing.validation_report(files, parsed))
     return cross_source_consistency(
         spark, accepted, _records(spark, folder), vocabulary(spark, folder), job_key(spark)
@@ -139,6 +141,5 @@ def mapping_key_rotation(spark: SparkSession, folder: str) -> DataFrame:
     path = _mapping_table(spark, folder)
     mapping = spark.read.parquet(path)
     version = (mapping.agg(F.max("key_version")).first()[0] or 0) + 1
-    new_key = job_key(spark) + f"/version-{version}"
-    mp.append_to_mapping(mp.rotation_additions(mapping, vocabulary(spark, folder), new_key, version), path)
+    mp.append_to_mapping(mp.rotation_additions(mapping, vocabulary(spark, folder), next_key(spark), version), path)
     return spark.read.parquet(path)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from masquerade.operators import pseudonymize as ps
 from masquerade.operators.mapping import newest_versions
+from masquerade.operators.materialize import stored
 from masquerade.operators.numbering import number_rows
 from masquerade.operators.records import merge_current, pick_delivery
 from masquerade.plans import job
@@ -70,7 +71,8 @@ def release_projection(spark: SparkSession, folder: str) -> DataFrame:
 
 def apply_mapping(spark: SparkSession, folder: str) -> DataFrame:
     """Each record joined to the newest saved replacement of its identity."""
-    newest = newest_versions(read_table(spark, folder, "pseudonym_map"))
+    # Stored first, so that adaptive execution can split a hot identity's records in the join.
+    newest = stored(newest_versions(read_table(spark, folder, "pseudonym_map")), "mapping")
     joined = ps.apply_mapping(records(spark, folder), newest)
     return joined.select("record_id", "map_id", "key_version", *ps.FAKES, "dateOfBirth")
 

@@ -9,6 +9,7 @@ are unrelated to replacements made by pseudonymization under any key.
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,7 +111,6 @@ def fitted_synth_customers(
     *,
     n: int,
     seed: int,
-    max_attempts: int = 8,
 ) -> DataFrame:
     """Fake customers whose state and birth-year shares follow a fitted profile.
 
@@ -149,7 +149,7 @@ def fitted_synth_customers(
     real = real_identities.select(*IDENTITY).distinct()
     pending = spark.range(int(n))
     done = None
-    for attempt in range(max_attempts):
+    for attempt in itertools.count():
         rows = checkpointed(draw_rows(pending, attempt))
         clash = checkpointed(rows.join(real, on=list(IDENTITY), how="left_semi").select("id"))
         ok = rows.join(clash, on="id", how="left_anti")
@@ -157,4 +157,3 @@ def fitted_synth_customers(
         if clash.isEmpty():
             return done
         pending = clash
-    raise RuntimeError("could not draw identities distinct from the real ones")

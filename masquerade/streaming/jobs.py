@@ -9,7 +9,6 @@ ended, and every output is exactly-once (see :mod:`masquerade.streaming.sinks`).
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -28,7 +27,7 @@ from masquerade.operators import mapping as mp
 from masquerade.operators import pseudonymize as ps
 from masquerade.operators.records import pick_delivery
 from masquerade.sources import landing
-from masquerade.streaming.sinks import earlier, read_table, run_until_caught_up, write_batch
+from masquerade.streaming.sinks import earlier, read_or_empty, read_table, run_until_caught_up, write_batch
 
 ON_TIME_DAYS = 3
 """A load date closes this many days after it (midnight UTC); later rows are late."""
@@ -211,6 +210,8 @@ _STATE = (
 )
 _DATES = StructType().add("load_date", DateType()).add("max_loaded", TimestampType())
 _COUNTS = StructType().add("load_date", DateType()).add("rows", LongType()).add("identities", LongType())
+OPEN = -1
+"""Batch number of the counts of dates that have not closed; no stream's batch has it."""
 
 
 def _emit_closed(spark, counts: str, dates: str, state: str, batch_id: int, days: int, flush: bool) -> None:
@@ -221,7 +222,7 @@ def _emit_closed(spark, counts: str, dates: str, state: str, batch_id: int, days
     are read.
     """
     seen = read_table(spark, dates, _DATES).where(F.col("batch_id") <= batch_id)
-    emitted = earlier(spark, counts, _COUNTS, batch_id).select("load_date")
+    emitted = earlier(spark, counts, _COUNTS, batch_id + flush).select("load_date")
     candidates = seen.select("load_date").distinct().join(emitted, "load_date", "left_anti")
     if not flush:
         today = seen.select(F.max(utc_date(F.col("max_loaded")))).first()[0]
@@ -237,7 +238,7 @@ def _emit_closed(spark, counts: str, dates: str, state: str, batch_id: int, days
     final = rows.where("on_time").groupBy("load_date").agg(
         F.sum("rows").alias("rows"), F.countDistinct("identity").alias("identities")
     )
-    write_batch(final, counts, batch_id)
+    write_batch(final, counts, OPEN if flush else batch_id)
 
 
 def load_counts_stream(stream: DataFrame, counts: str, late: str, state: str, checkpoint: str,
@@ -275,11 +276,14 @@ def load_counts_stream(stream: DataFrame, counts: str, late: str, state: str, ch
 
 
 def flush_load_counts(spark, counts: str, state: str, days: int = ON_TIME_DAYS) -> None:
-    """Emit every date not yet emitted, once the input is known to be complete."""
+    """Give the counts so far of every date that has not closed.
+
+    They stand until the date closes; the stream may go on after a flush.
+    """
     dates = f"{state}/_dates"
     last = read_table(spark, dates, _DATES).select(F.max("batch_id")).first()[0]
     if last is not None:
-        _emit_closed(spark, counts, dates, f"{state}/partials", last + 1, days, flush=True)
+        _emit_closed(spark, counts, dates, f"{state}/partials", last, days, flush=True)
 
 
 def load_counts(spark, counts: str, late: str) -> DataFrame:
@@ -287,7 +291,10 @@ def load_counts(spark, counts: str, late: str) -> DataFrame:
     late_rows = read_table(spark, late, StructType().add("load_date", DateType())).groupBy("load_date").agg(
         F.count(F.lit(1)).alias("late_rows")
     )
-    emitted = read_table(spark, counts, _COUNTS).drop("batch_id")
+    table = read_table(spark, counts, _COUNTS)
+    closed = table.where(F.col("batch_id") != OPEN)
+    still_open = table.where(F.col("batch_id") == OPEN).join(closed.select("load_date"), "load_date", "left_anti")
+    emitted = closed.unionByName(still_open).drop("batch_id")
     joined = emitted.join(late_rows, "load_date", "full")
     return joined.select(
         "load_date",
@@ -354,11 +361,7 @@ def current_records_stream(stream: DataFrame, table: str, checkpoint: str, compa
 
 
 def _snapshots(spark, table: str, schema: StructType) -> DataFrame:
-    full = StructType([*schema.fields]).add("upto", LongType())
-    try:
-        return spark.read.schema(full).parquet(f"{table}/snapshot")
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    return read_or_empty(spark, f"{table}/snapshot", StructType([*schema.fields]).add("upto", LongType()))
 
 
 def current_table(spark, table: str, schema: StructType, upto: int | None = None) -> DataFrame:

@@ -43,17 +43,24 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All batches written so far (with ``batch_id``), or an empty table before the first."""
-    full = StructType([f for f in schema.fields if f.name != BATCH] + [StructField(BATCH, LongType())])
+    return read_or_empty(spark, path, StructType(
+        [f for f in schema.fields if f.name != BATCH] + [StructField(BATCH, LongType())]))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The Parquet table at ``path``, or no rows if there is nothing yet."""
     try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def earlier(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
-    """Rows written by batches before ``batch_id``."""
+    """Rows written by a stream's batches before ``batch_id``."""
     table = read_table(spark, path, schema)
-    return table.where(F.col(BATCH) < F.lit(int(batch_id))).drop(BATCH)
+    return table.where((F.col(BATCH) >= 0) & (F.col(BATCH) < F.lit(int(batch_id)))).drop(BATCH)
 
 
 def run_until_caught_up(writer, checkpoint: str):

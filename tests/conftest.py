@@ -4,6 +4,10 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+# Keys made up for the tests.
+os.environ.setdefault("MASQUERADE_KEY", "key-of-the-tests")
+os.environ.setdefault("MASQUERADE_NEXT_KEY", "next-key-of-the-tests")
+
 
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

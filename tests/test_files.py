@@ -11,6 +11,7 @@ import os
 import pytest
 
 from masquerade.operators.checks import table_diff
+from masquerade.plans.common import job_key, next_key
 from masquerade.plans.job import check_paths
 from masquerade.sources import views
 from masquerade.sources.files import (
@@ -117,14 +118,31 @@ def test_views_register_chain_and_quote(spark, scratch):
         views.view_scan(spark, "no such view; DROP TABLE x")
 
 
-def test_job_refuses_overlapping_paths():
-    with pytest.raises(ValueError):
-        check_paths("/data/in", "/data/in/")
-    with pytest.raises(ValueError):
-        check_paths("file:/data/in", "/data/in/out")
-    with pytest.raises(ValueError):
-        check_paths("/data", "/data/in")
-    check_paths("/data/in", "/data/out")
+def test_job_refuses_overlapping_paths(spark):
+    for one, other in (("/data/in", "/data/in/"), ("file:/data/in", "/data/in/out"), ("/data", "/data/in"),
+                       ("/data/in", "/data/out/../in"), (f"{os.getcwd()}/in", "in")):
+        with pytest.raises(ValueError):
+            check_paths(spark, one, other)
+    check_paths(spark, "/data/in", "/data/out")
+    check_paths(spark, "hdfs://one/in", "hdfs://two/in")
+    conf = spark._jsc.hadoopConfiguration()
+    before = conf.get("fs.defaultFS")
+    conf.set("fs.defaultFS", "hdfs://one")
+    try:
+        with pytest.raises(ValueError):
+            check_paths(spark, "hdfs://one/in", "/in")
+    finally:
+        conf.set("fs.defaultFS", before)
+
+
+def test_jobs_refuse_to_run_without_a_key(spark, monkeypatch):
+    monkeypatch.delenv("MASQUERADE_KEY")
+    with pytest.raises(RuntimeError, match="no key"):
+        job_key(spark)
+    monkeypatch.setenv("MASQUERADE_KEY", "one")
+    monkeypatch.setenv("MASQUERADE_NEXT_KEY", "one")
+    with pytest.raises(RuntimeError, match="equals"):
+        next_key(spark)
 
 
 def test_python_csv_reads_what_the_writer_wrote(spark, scratch):

@@ -10,7 +10,7 @@ import os
 import pytest
 
 from masquerade.functions.fakes import Vocabulary
-from masquerade.plans.job import daily_release, run_pseudonymize_job, write_daily_release
+from masquerade.plans.job import daily_release, empty_dates, run_pseudonymize_job, write_daily_release
 from masquerade.sources import landing
 from masquerade.sources.files import read_csv
 from masquerade.streaming import jobs
@@ -79,6 +79,24 @@ def test_load_counts_close_dates_and_route_late_rows(spark, scratch):
     assert final == {dt.date(2024, 3, 1): (3, 2, 1)}
 
 
+def test_load_counts_stay_complete_when_rows_arrive_after_a_flush(spark, scratch):
+    arrivals = f"{scratch}/arrivals"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    counts, late, state = f"{scratch}/counts", f"{scratch}/late", f"{scratch}/state"
+
+    def run():
+        jobs.load_counts_stream(jobs.record_stream(spark, arrivals, schema), counts, late, state, f"{scratch}/ck")
+        jobs.flush_load_counts(spark, counts, state)
+        return [tuple(r) for r in jobs.load_counts(spark, counts, late).collect()]
+
+    land(spark, arrivals, [rec(1, "A", 2)])
+    assert run() == [(dt.date(2024, 3, 1), 1, 1, 0)]
+    land(spark, arrivals, [rec(2, "B", 3)])
+    assert run() == [(dt.date(2024, 3, 1), 2, 2, 0)]
+    land(spark, arrivals, [rec(3, "C", 3), rec(4, "D", 6)])
+    assert run() == [(dt.date(2024, 3, 1), 3, 3, 1)]
+
+
 def test_job_fails_before_writing_and_succeeds_on_good_files(spark, scratch, sf001):
     vocab = Vocabulary.from_table(spark.read.parquet(f"{sf001}/fake_vocab.parquet"))
     good = landing.HEADER + "\nA,B,\"1 Elm St\nTown, ST 00001\",1990-01-01,01/03/2024\nA,B,\"1 Elm St\nTown, ST 00001\",,01/03/2024\n,B,C,D,E\n"
@@ -201,5 +219,11 @@ def test_daily_release_overwrites_only_the_dates_it_processes(spark, scratch, sf
     second = spark.read.parquet(table).collect()
     by_date = collections.Counter(str(r.load_date) for r in second)
     assert by_date == {"2024-03-01": 1, "2024-03-02": 1}
+    # a rerun that releases nothing for a date leaves no old rows there
+    day = ["2024-03-01"]
+    again, report = daily_release(records.where("record_id = 3"), vocab, "k", dates=day)
+    write_daily_release(again, table)
+    empty_dates(again, report, table, day)
+    assert [str(r.load_date) for r in spark.read.parquet(table).collect()] == ["2024-03-02"]
     write_daily_release(daily_release(records, vocab, "k")[0], table)
     assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == first
