@@ -25,7 +25,8 @@ RELEASE_COLUMNS = ("rowNumber", "firstName", "lastName", "address", "dateOfBirth
 MAX_RECORDS_PER_FILE = 1_000_000
 
 
-def _reader_options(null_token: str | None) -> dict[str, str]:
+def reader_options(null_token: str | None) -> dict[str, str]:
+    """Options that read back what :func:`write_csv` wrote with the same token."""
     opts = {
         "header": "true",
         "multiLine": "true",
@@ -52,7 +53,7 @@ def read_csv(
     exactly its columns in order.  Without one, the header's own columns are
     read as strings.
     """
-    reader = spark.read.options(**_reader_options(null_token))
+    reader = spark.read.options(**reader_options(null_token))
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     return reader.csv(path)

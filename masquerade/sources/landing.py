@@ -1,12 +1,11 @@
 """Landed customer CSV files: parse, validate, quarantine, and read accepted ones.
 
 Senders deliver files with LF or CRLF line ends, quoted fields that span lines,
-byte-order marks and the occasional broken record.  Each file is parsed by a
-small record splitter that runs inside ``mapInPandas``, one file per row, so
-the work spreads over the cluster file by file.  The splitter keeps every value
-exactly as written (CRLF inside a quoted value stays CRLF, which Spark's own
-CSV reader would turn into LF for CRLF files) and reports, per record, why it
-is bad.
+byte-order marks and the occasional broken record.  A folder of files that must
+all be good is read with Spark's CSV reader.  Where file bodies arrive as a
+column and each bad record needs a reason, a small record splitter runs inside
+``mapInPandas``, so the work spreads over the cluster file by file.  Both keep
+every value exactly as written.
 
 The header must be exactly ``firstName,lastName,address,dateOfBirth,etl_date``.
 A file's reason is the first that applies: ``header``, ``quoting`` (a quote
@@ -18,17 +17,21 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from masquerade.sources.files import CUSTOMER_COLUMNS
+from masquerade.sources.files import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, reader_options
 
 HEADER = ",".join(CUSTOMER_COLUMNS)
 BOM = "﻿"
 _FIELD_END = re.compile(r",|\r?\n")
+#: Stands for an empty unquoted field while Spark reads; no text holds this code point.
+UNSET = "\uffff"
 
 PARSED_SCHEMA = StructType(
     [StructField("file_id", LongType()), StructField("record_no", IntegerType())]
@@ -88,20 +91,19 @@ def _record(text: str, i: int) -> tuple[list[str | None], int]:
         return fields, m.end()
 
 
-def split_csv(body: str) -> tuple[str, list[tuple[int, list[str | None] | None, str | None]]]:
-    """Parse one file: (file reason or '', [(record_no, fields or None, reason)]).
+def split_csv(body: str) -> Iterator[tuple[int | None, list[str | None] | None, str | None]]:
+    """(record_no, fields, reason) of each record of one file, in order.
 
-    A record with a quoting error absorbs the rest of the file.
+    A bad record has a reason and no fields.  A wrong header gives one row
+    without a number, and a record with a quoting error absorbs the rest of the
+    file.
     """
-    if body.startswith(BOM):
-        body = body[1:]
-    newline = body.find("\n")
-    header = body if newline < 0 else body[:newline]
-    if header.endswith("\r"):
-        header = header[:-1]
-    if header != HEADER:
-        return "header", []
-    out = []
+    i = len(BOM) if body.startswith(BOM) else 0
+    newline = body.find("\n", i)
+    header = body[i:] if newline < 0 else body[i:newline]
+    if header.removesuffix("\r") != HEADER:
+        yield None, None, "header"
+        return
     i = len(body) if newline < 0 else newline + 1
     no = 0
     while i < len(body):
@@ -109,44 +111,29 @@ def split_csv(body: str) -> tuple[str, list[tuple[int, list[str | None] | None,
         try:
             fields, i = _record(body, i)
         except QuotingError:
-            out.append((no, None, "quoting"))
-            break
-        if len(fields) != len(CUSTOMER_COLUMNS):
-            out.append((no, None, "field_count"))
+            yield no, None, "quoting"
+            return
+        if len(fields) == len(CUSTOMER_COLUMNS):
+            yield no, fields, None
         else:
-            out.append((no, fields, None))
-    reasons = {r for _, _, r in out if r}
-    reason = "quoting" if "quoting" in reasons else "field_count" if reasons else ""
-    return reason, out
+            yield no, None, "field_count"
 
 
-_FLUSH_ROWS = 50_000
+_FLUSH_ROWS = 10_000
 """Parsed rows held in Python before they are handed back to Spark."""
 
 
-def _frame(rows: list) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=["file_id", "record_no", *CUSTOMER_COLUMNS, "reason"])
-    out["file_id"] = out["file_id"].astype("int64")
-    out["record_no"] = out["record_no"].astype("Int32")
-    return out
-
-
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Parse each file of each Arrow batch, yielding parsed rows in bounded chunks."""
-    rows: list = []
-    for pdf in batches:
-        for file_id, body in zip(pdf["file_id"], pdf["body"]):
-            reason, records = split_csv(body)
-            if reason == "header":
-                rows.append((file_id, None, *([None] * 5), "header"))
-            else:
-                for no, fields, why in records:
-                    rows.append((file_id, no, *(fields or [None] * 5), why))
-            if len(rows) >= _FLUSH_ROWS:
-                yield _frame(rows)
-                rows = []
-    if rows:
-        yield _frame(rows)
+    rows = (
+        (file_id, no, *(fields or [None] * len(CUSTOMER_COLUMNS)), why)
+        for pdf in batches
+        for file_id, body in zip(pdf["file_id"], pdf["body"])
+        for no, fields, why in split_csv(body)
+    )
+    while chunk := list(islice(rows, _FLUSH_ROWS)):
+        out = pd.DataFrame(chunk, columns=PARSED_SCHEMA.names)
+        yield out.astype({"file_id": "int64", "record_no": "Int32"})
 
 
 def parse_files(files: DataFrame) -> DataFrame:
@@ -199,21 +186,41 @@ def declared_count_check(report: DataFrame) -> DataFrame:
     return accepted.select("file_id", "declared_rows", "records", status.alias("status"))
 
 
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first row of each file, after checking that it is the header."""
+    file = None
+    for batch in batches:
+        names = batch.column("file").to_pylist()
+        first = [name != before for before, name in zip([file, *names], names)]
+        file = names[-1] if names else file
+        rows = batch.select(list(CUSTOMER_COLUMNS))
+        for row in rows.filter(pa.array(first, pa.bool_())).to_pylist():
+            if ",".join(v or "" for v in row.values()).removesuffix("\r") != HEADER:
+                raise ValueError("malformed landed CSV (header)")
+        yield rows.filter(pa.array([not f for f in first], pa.bool_()))
+
+
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of landed customer CSV files as five strings, failing on any bad file.
 
-    Each file is read whole and parsed with the rules above; a wrong header or
-    a malformed record raises instead of being skipped, so nothing downstream
-    runs on a partial read.
+    Spark's CSV reader streams each file.  Its line end is set to LF, so that CRLF
+    inside a quoted value stays; the CR of a CRLF line end is then taken off the
+    last column.  A wrong header, a record without five fields or a broken quote
+    raises, so nothing downstream runs on a partial read.  A quote left open in
+    the last column would swallow the lines that follow, so a load date with a
+    line feed raises as well.  Blank lines and files without content hold no
+    records.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.xxhash64(F.col("_metadata.file_path")).alias("file_id"), F.col("value").alias("body")
+    rows = (
+        spark.read.schema(CUSTOMER_SCHEMA)
+        .options(**{**reader_options(UNSET), "header": "false"}, lineSep="\n", unescapedQuoteHandling="RAISE_ERROR")
+        .csv(path)
+        .select(*CUSTOMER_COLUMNS, F.col("_metadata.file_path").alias("file"))
+        .mapInArrow(_without_headers, CUSTOMER_SCHEMA)
     )
-    parsed = parse_files(raw)
-    checked = parsed.withColumn(
-        "_ok",
-        F.when(F.col("reason").isNull(), F.lit(True)).otherwise(
-            F.raise_error(F.concat(F.lit("malformed landed CSV ("), F.col("reason"), F.lit(")")))
-        ),
+    last = F.col(CUSTOMER_COLUMNS[-1])
+    return rows.withColumn(
+        CUSTOMER_COLUMNS[-1],
+        F.when(last.contains("\n"), F.raise_error(F.lit("malformed landed CSV (quoting)")).cast("string"))
+        .when(last != "\r", F.regexp_replace(last, r"\r\z", "")),
     )
-    return checked.where(F.col("_ok")).select(*CUSTOMER_COLUMNS)

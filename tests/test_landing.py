@@ -31,6 +31,13 @@ def body_of(rows, newline="\n", bom=False, final=True):
     return ("﻿" if bom else "") + text
 
 
+def split(body):
+    """The file's reason and its records."""
+    records = list(landing.split_csv(body))
+    reasons = {why for _, _, why in records}
+    return next((r for r in ("header", "quoting", "field_count") if r in reasons), ""), records
+
+
 values = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\n\ré')), max_size=6))
 
 
@@ -38,7 +45,7 @@ values = st.one_of(st.none(), st.text(alphabet=st.sampled_from(list('ab ,"\n\ré
 @given(st.lists(st.tuples(values, values, values, values, values), max_size=6),
        st.sampled_from(["\n", "\r\n"]), st.booleans(), st.booleans())
 def test_split_matches_written_rows(rows, newline, bom, final):
-    reason, records = landing.split_csv(body_of(rows, newline, bom, final))
+    reason, records = split(body_of(rows, newline, bom, final))
     assert reason == ""
     assert [tuple(f) for _, f, _ in records] == [tuple(r) for r in rows]
 
@@ -51,7 +58,7 @@ def test_split_agrees_with_python_csv_on_random_files():
                 for _ in range(rng.randint(0, 5))]
         text = body_of(rows)
         expected = list(csv.reader(io.StringIO(text, newline="")))[1:]
-        _, records = landing.split_csv(text)
+        _, records = split(text)
         assert [list(f) for _, f, _ in records] == expected
 
 
@@ -69,16 +76,16 @@ def test_split_agrees_with_python_csv_on_random_files():
     ],
 )
 def test_file_reasons(body, reason):
-    assert landing.split_csv(body)[0] == reason
+    assert split(body)[0] == reason
 
 
 def test_quoting_error_absorbs_the_rest_of_the_file():
-    _, records = landing.split_csv(HEADER + "a,b,c,d,e\nf,g,\"h,i,j\nk,l,m,n,o\n")
+    _, records = split(HEADER + "a,b,c,d,e\nf,g,\"h,i,j\nk,l,m,n,o\n")
     assert [(no, why) for no, _, why in records] == [(1, None), (2, "quoting")]
 
 
 def test_crlf_inside_quotes_is_kept():
-    _, records = landing.split_csv(HEADER.replace("\n", "\r\n") + 'a,b,"1 St\r\nTown, ST 00000",d,e\r\n')
+    _, records = split(HEADER.replace("\n", "\r\n") + 'a,b,"1 St\r\nTown, ST 00000",d,e\r\n')
     assert records[0][1][2] == "1 St\r\nTown, ST 00000"
 
 
@@ -109,13 +116,36 @@ def test_parse_report_and_accepted_records(spark):
     assert checks == {1: "match", 5: "match"}
 
 
-def test_read_landed_folder_fails_on_a_bad_file(spark, scratch):
-    os.makedirs(f"{scratch}/land")
-    with open(f"{scratch}/land/a.csv", "w", encoding="utf-8", newline="") as fh:
-        fh.write("﻿" + HEADER.replace("\n", "\r\n") + 'a,b,"x\r\ny",d,e\r\n')
-    rows = landing.read_landed_csv(spark, f"{scratch}/land").collect()
-    assert rows == [("a", "b", "x\r\ny", "d", "e")]
-    with open(f"{scratch}/land/b.csv", "w", encoding="utf-8") as fh:
-        fh.write(HEADER + "a,b,c\n")
-    with pytest.raises(Exception):
-        landing.read_landed_csv(spark, f"{scratch}/land").collect()
+def land(folder, **bodies):
+    os.makedirs(folder)
+    for name, body in bodies.items():
+        with open(f"{folder}/{name}.csv", "w", encoding="utf-8", newline="") as fh:
+            fh.write(body)
+    return folder
+
+
+ODD_ROWS = [("a", None, "x\r\ny", 'say ""hi"", "you"', "01/03/2024"), ("", " b ", "c\nd", None, None),
+            landing.HEADER.split(","), ("é", ",", "\\", "1", "2"), ("é", ",", "\\", "1", "2")]
+
+
+def test_folder_keeps_values_as_written(spark, scratch):
+    folder = land(f"{scratch}/land", lf=body_of(ODD_ROWS), crlf=body_of(ODD_ROWS, "\r\n", bom=True),
+                  open=body_of(ODD_ROWS, final=False), none=HEADER)
+    found = [tuple(r) for r in landing.read_landed_csv(spark, folder).collect()]
+    key = repr
+    assert sorted(found, key=key) == sorted([tuple(r) for r in ODD_ROWS] * 3, key=key)
+
+
+@pytest.mark.parametrize("body", [
+    HEADER + "a,b,c\n",
+    HEADER + "a,b,c,d,e,f\n",
+    HEADER + 'a,b,"c,d,e\nf,g,h,i,j\n',
+    HEADER + 'a,b,"c"x,d,e\n',
+    HEADER + 'a,b,c,d,"e\nf,g,h,i,j\n',
+    "lastName,firstName,address,dateOfBirth,etl_date\na,b,c,d,e\n",
+    "a,b,c,d,e\n",
+])
+def test_folder_with_a_bad_file_fails(spark, scratch, body):
+    folder = land(f"{scratch}/bad", good=HEADER + "a,b,c,d,e\n", bad=body)
+    with pytest.raises(Exception, match="(?i)malformed|FAILED_READ_FILE"):
+        landing.read_landed_csv(spark, folder).collect()
