@@ -90,17 +90,20 @@ def daily_load_pseudonymize(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def latest_record_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Current-records table: each record id's latest delivery, merged into an empty table."""
-    out = work_folder(spark, "current")
-    recs = records(spark, folder)
-    current = pick_delivery(recs, latest=True)
-    current.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+def upsert_current(spark: SparkSession, arriving: DataFrame, new_path: str, current_path: str | None = None) -> DataFrame:
+    """Merge arriving deliveries into the table at ``current_path``, writing the result to ``new_path``.
+
+    Per record id the latest delivery wins.  Without a current table the
+    arriving deliveries start one.
+    """
+    if current_path is None:
+        merged = pick_delivery(arriving, latest=True)
+    else:
+        merged = merge_current(spark.read.parquet(current_path), arriving)
+    merged.write.parquet(new_path)
+    return spark.read.parquet(new_path)
 
 
-def upsert_current(spark: SparkSession, current_path: str, arriving: DataFrame, new_path: str) -> DataFrame:
-    """Merge arriving deliveries into the table at ``current_path``, writing the result to ``new_path``."""
-    merged = merge_current(spark.read.parquet(current_path), arriving)
-    merged.write.mode("overwrite").parquet(new_path)
-    return spark.read.parquet(new_path)
+def latest_record_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Current-records table that starts with the latest delivery of each record id."""
+    return upsert_current(spark, records(spark, folder), work_folder(spark, "current"))

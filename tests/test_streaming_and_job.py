@@ -53,6 +53,25 @@ def test_dedup_and_first_seen_survive_a_restart(spark, scratch):
     assert seen == {"A": 1, "B": 2, "B2": 2, "A-late": 1, "D": 4}
 
 
+def test_released_stream_has_each_record_once_across_restarts(spark, scratch, sf001):
+    arrivals, sink = f"{scratch}/arrivals", f"{scratch}/sink"
+    vocab = Vocabulary.from_table(spark.read.parquet(f"{sf001}/fake_vocab.parquet"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+
+    def run():
+        jobs.pseudonymize_stream(jobs.record_stream(spark, arrivals, schema), vocab, "k", sink, f"{scratch}/ck")
+
+    land(spark, arrivals, [rec(1, "A", 2), rec(2, None, 2), rec(3, "B", 2)])
+    run()
+    land(spark, arrivals, [rec(4, "A", 3), rec(4, "A", 3)])
+    run()
+    run()
+    released = spark.read.parquet(sink).collect()
+    assert sorted(r.record_id for r in released) == [1, 3, 4, 4]
+    fakes = {r.record_id: (r.firstName, r.lastName, r.address) for r in released}
+    assert fakes[1] == fakes[4] != fakes[3]
+
+
 def test_quarantine_and_clean_split_the_stream_exactly(spark, scratch):
     arrivals = f"{scratch}/arrivals"
     rows = [rec(1, "A", 2), rec(2, None, 2), rec(3, "C", 2, address=None), rec(3, "C", 2, address=None)]
