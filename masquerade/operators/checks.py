@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from masquerade.operators.materialize import stored
 from masquerade.operators.pseudonymize import FAKES, IDENTITY, drop_null_identities
 
 
@@ -80,7 +81,11 @@ def release_consistency(records: DataFrame, audited: DataFrame) -> DataFrame:
 
 
 def release_leaks(records: DataFrame, release: DataFrame) -> DataFrame:
-    """Rows of a release that carry real values: identity, address or contact, one row per kind."""
+    """Rows of a release that carry real values: identity, address or contact, one row per kind.
+
+    Rows that differ only in their number are folded to one with a count, which
+    is stored, so that the release is built once for all three checks.
+    """
     real_ids = drop_null_identities(records.select(*IDENTITY)).distinct()
     real_addr = records.select("address").where(F.col("address").isNotNull()).distinct()
     contacts = (
@@ -89,22 +94,23 @@ def release_leaks(records: DataFrame, release: DataFrame) -> DataFrame:
         .where(F.col("v").isNotNull())
         .distinct()
     )
-    identity = release.join(real_ids, on=list(IDENTITY), how="left_semi").select(F.lit("identity").alias("kind"))
-    address = release.join(real_addr, on="address", how="left_semi").select(F.lit("address").alias("kind"))
     values = [c for c in release.columns if c != "rowNumber"]
-    cells = release.select(
-        F.monotonically_increasing_id().alias("_row"),
-        F.explode(F.array(*[F.col(c).cast("string") for c in values])).alias("v"),
+    folded = stored(release.groupBy(*values).agg(F.count(F.lit(1)).alias("_rows")), "released")
+    identity = folded.join(real_ids, on=list(IDENTITY), how="left_semi").select(F.lit("identity").alias("kind"), "_rows")
+    address = folded.join(real_addr, on="address", how="left_semi").select(F.lit("address").alias("kind"), "_rows")
+    cells = folded.select(
+        F.monotonically_increasing_id().alias("_row"), "_rows",
+        F.explode(F.array_distinct(F.array(*[F.col(c).cast("string") for c in values]))).alias("v"),
     )
     contact = (
         cells.join(contacts, on="v", how="left_semi")
-        .select("_row").distinct()
-        .select(F.lit("contact").alias("kind"))
+        .select("_row", "_rows").distinct()
+        .select(F.lit("contact").alias("kind"), "_rows")
     )
-    found = identity.unionByName(address).unionByName(contact).groupBy("kind").count()
+    found = identity.unionByName(address).unionByName(contact).groupBy("kind").agg(F.sum("_rows").alias("_found"))
     kinds = release.sparkSession.createDataFrame([("identity",), ("address",), ("contact",)], "kind string")
     return kinds.join(found, on="kind", how="left").select(
-        "kind", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("rows")
+        "kind", F.coalesce(F.col("_found"), F.lit(0)).cast("bigint").alias("rows")
     )
 
 

@@ -92,11 +92,12 @@ def test_planted_collision_is_found(spark):
 
 
 def test_planted_leaks_are_counted(spark):
-    released = [(1, *ANN, "1990-05-10"), (1, "Fa", "Fb", OAK, None), (1, "4@mail.example", "Fb", "Fc", None), (2, *ONE, None)]
+    released = [(1, *ANN, "1990-05-10"), (1, "Fa", "Fb", OAK, None), (1, "4@mail.example", "Fb", "Fc", None),
+                (2, "4@mail.example", "Fb", "Fc", None), (2, *ONE, None)]
     table = spark.createDataFrame(
         released, "rowNumber int, firstName string, lastName string, address string, dateOfBirth string")
     leaks = checks.release_leaks(spark.createDataFrame(RECORDS, RECORD), table)
-    assert rows(leaks) == [("address", 2), ("contact", 1), ("identity", 1)]
+    assert rows(leaks) == [("address", 2), ("contact", 2), ("identity", 1)]
 
 
 def test_arriving_deliveries_merge_into_the_current_table(spark, scratch):
@@ -106,3 +107,28 @@ def test_arriving_deliveries_merge_into_the_current_table(spark, scratch):
     release.upsert_current(spark, spark.createDataFrame(start, RECORD), f"{scratch}/one")
     merged = release.upsert_current(spark, spark.createDataFrame(arriving, RECORD), f"{scratch}/two", f"{scratch}/one")
     assert rows(merged) == sorted([arriving[0], start[1], arriving[2]], key=repr)
+
+
+def test_records_of_a_hot_person_are_split_in_the_mapping_join(spark, scratch):
+    people = [ANN if i % 3 == 0 else (f"P{i}", "Lee", ELM) for i in range(6000)]
+    table = spark.createDataFrame([record(i, p, None, "01/03/2024", None, at(1, 0)) for i, p in enumerate(people)], RECORD)
+    table.repartition(8).write.parquet(f"{scratch}/customer_records.parquet")
+    saved = [(i, *p, *ONE, 1, at(1, 0)) for i, p in enumerate(sorted(set(people)))]
+    spark.createDataFrame(saved, MAPPED).write.parquet(f"{scratch}/pseudonym_map.parquet")
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.shuffle.partitions": "64",
+    }
+    before = {name: spark.conf.get(name) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        joined = release.apply_mapping(spark, scratch)
+        assert len(joined.collect()) == len(people)
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
