@@ -7,14 +7,16 @@ at evenly spaced steps, between 128 and 256 of them: the spacing is a power of
 two, so the fingerprints of a short and a long text have steps in common.
 
 Edited copies are found in bands: each samples a few steps, texts that agree at
-all of them are candidates, and their whole fingerprints decide.
+all of them are candidates, and their whole fingerprints decide.  Each text is
+compared with one leader of its band first; where that leaves a band in several
+parts, all its pairs across parts are compared.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,9 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from masquerade.llm.chunks import ordered_chunks
-from masquerade.llm.links import leader_links
+from masquerade.llm.links import connected_by_keys, leader_links
 from masquerade.llm.textarrays import mix, slices
-from masquerade.operators.clusters import connected_components
 from masquerade.operators.materialize import stored
 
 SAMPLES = 128
@@ -85,6 +86,30 @@ def likeness(left: str, right: str) -> float:
     return float((p[:least] == q[:least]).sum() / most) if most else 1.0
 
 
+def near_prints(prints: list[str], threshold: float) -> Callable[[int], np.ndarray]:
+    """A function that tells which of ``prints`` have a likeness of ``threshold`` or more to the i-th."""
+    levels = np.array([int(p.split(":")[0]) for p in prints])
+    seen = [np.frombuffer(bytes.fromhex(p.split(":")[1]), dtype=np.uint8) for p in prints]
+    views = {}
+    for top in np.unique(levels).tolist():  # what each shows at the steps of a longer text
+        rows = [s[::1 << max(0, top - k)] for s, k in zip(seen, levels.tolist())]
+        sizes = np.array([len(r) for r in rows])
+        matrix = np.full((len(rows), sizes.max()), 256, dtype=np.uint16)
+        for own, row in zip(matrix, rows):
+            own[:len(row)] = row
+        views[top] = matrix, sizes
+
+    def near_to(i: int) -> np.ndarray:
+        common, near = np.maximum(levels, levels[i]), np.zeros(len(prints), dtype=bool)
+        for top, (matrix, sizes) in views.items():
+            if top >= levels[i]:
+                same = np.count_nonzero(matrix[:, :sizes[i]] == matrix[i, :sizes[i]], axis=1)
+                near |= (common == top) & (same / np.maximum(np.maximum(sizes, sizes[i]), 1) >= threshold)
+        return near
+
+    return near_to
+
+
 def _draws(threshold: float, recall: float) -> np.ndarray:
     """Places to sample, as shares of a walk's span: one row for each band.
 
@@ -151,11 +176,12 @@ def edited_copies(docs: DataFrame, threshold: float = THRESHOLD, recall: float =
     one = stored(sketched.where(F.col("vertex").isNotNull()).groupBy("vertex").agg(
         F.min("doc_id").alias("first"), F.first("fingerprint").alias("fingerprint")), "vertices")
     placed = one.select("vertex", "fingerprint").mapInArrow(band, "vertex bigint, keys array<bigint>")
-    pairs = leader_links(stored(placed, "bands").select("vertex", F.explode("keys").alias("key")))
+    placed = stored(placed, "bands").select("vertex", F.explode("keys").alias("key"))
+    pairs = leader_links(placed)
     prints = one.select("vertex", "fingerprint")
     both = pairs.join(prints.toDF("a", "left"), "a").join(prints.toDF("b", "right"), "b")
     links = both.select("a", "b", "left", "right").mapInArrow(verify, "a bigint, b bigint")
-    parts = connected_components(links.select(F.explode(F.array("a", "b")).alias("record_id"), F.col("a").alias("key")).distinct())
+    parts = connected_by_keys(placed, links, prints, lambda found: near_prints(found, threshold))
     named = one.select("vertex", "first").join(parts.toDF("vertex", "part"), "vertex", "left").withColumn(
         "part", F.coalesce("part", "vertex"))
     firsts = stored(named.groupBy("part").agg(F.min("first").alias("class_id")), "firsts")

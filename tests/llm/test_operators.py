@@ -1,6 +1,7 @@
 """The text operators on small tables made up for the tests, odd rows included."""
 
 import hashlib
+import random
 import re
 import zlib
 from array import array
@@ -132,6 +133,22 @@ def test_edited_copies_match_all_pairs_of_fingerprints(spark):
     assert fingerprints.edited_copies(odd(spark).limit(0)).count() == 0
 
 
+def test_separately_edited_copies_are_one_class_with_their_original(spark):
+    # Edits made up for the test: each copy is near the original, but few copies are near each other.
+    draw, original, texts = random.Random(5), LONG[:2000], []
+    for _ in range(3000):
+        text = list(original)
+        for at in draw.sample(range(len(text)), 25):
+            text[at] = "#"
+        texts.append("".join(text))
+    own, *prints = fingerprints.fingerprints([original, *texts])
+    near = [(t, p) for t, p in zip(texts, prints) if 0.8 <= fingerprints.likeness(own, p) < 0.85]
+    pairs = [fingerprints.likeness(p, q) >= 0.8 for (_, p), (_, q) in zip(near, near[1:])]
+    assert len(near) > 200 and sum(pairs) < 0.1 * len(pairs)
+    found = fingerprints.edited_copies(table(spark, [original, *(t for t, _ in near)])).collect()
+    assert sum(r.class_id == 0 for r in found) >= 0.99 * len(found)
+
+
 def test_classifiers_on_clear_cases_and_odd_rows(spark):
     rows = [(i, f"{words(i % 7, 20)} {'scum idiot' if i % 4 == 0 else 'kind'}", int(i % 4 == 0)) for i in range(200)]
     labelled = spark.createDataFrame(rows, "doc_id long, text string, label int")
