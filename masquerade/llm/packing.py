@@ -38,7 +38,8 @@ GAP = 0.0005
 WORDS = 1_000_000
 
 
-_WORD = re.compile(r"([a-zß-öø-ÿ]+)([^\w\s'<]*)")
+#: Letters and the signs after them.  Accents that follow their letter are not among the signs: the tokenizer joins the two.
+_WORD = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:;=-@\[-^`{-~¡«·»¿‐-‧]*)")
 
 
 class _Remembered(dict):

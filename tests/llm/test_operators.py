@@ -96,7 +96,9 @@ def test_packing_is_an_exact_round_trip(spark):
     from tokenizers import Tokenizer
 
     known = Tokenizer.from_file(jobs.tokenizer_file())
-    docs = odd(spark).where("doc_id is not null").dropDuplicates(["doc_id"])
+    # Accents after their letters and a control character, made up for the test.
+    marked = spark.createDataFrame([(99, "cafe\u0301 Cafe\u0301, x\u0301 I\u0307 end\x7f caf\u00e9", None, None)], SCHEMA)
+    docs = odd(spark).where("doc_id is not null").dropDuplicates(["doc_id"]).union(marked)
     found = packing.pack(packing.pieces(docs, jobs.tokenizer_file(), with_ids=True)).collect()
     for row in docs.collect():
         ids = array("I", known.encode(row.text or "", add_special_tokens=False).ids + [1]).tobytes()
