@@ -4,12 +4,12 @@ Texts are compared by their sets of five-word shingles.  Texts with one set are
 one vertex, so copies cost nothing further.
 
 1. Each tree of the forest sorts the vertices by a sequence of minimal hashes, a
-   prefix trie.  Matched prefixes are shortened, from the full depth down to the
-   depth at which the trees together find a pair at the threshold with the
-   recall asked for.  Every shared prefix links its vertices to the one that
-   comes first in an order drawn for that tree, never all pairs.
-2. Links whose signatures agree too little are dropped.  What stays connects
-   groups that may be near.
+   prefix trie.  At the full depth, every shared prefix links its vertices to the
+   one that comes first in an order drawn for that tree, if their signatures agree.
+2. Prefixes are then shortened to the depth at which the trees together find a
+   pair at the threshold with the recall asked for.  Where vertices that share
+   one are not yet in one group, the signatures of all pairs across groups are
+   compared, so no pair depends on what a leader is like.
 3. Inside a group all pairs are verified on the full shingle sets, in blocks, so
    the links of each text are counted exactly and a large group spreads over
    many tasks.  Classes are the connected parts of the verified links.
@@ -18,14 +18,14 @@ one vertex, so copies cost nothing further.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from masquerade.llm.links import leader_links
+from masquerade.llm.links import connected_by_keys, leader_links
 from masquerade.llm.textarrays import (
     code_points, folded_letters, mix, runs, slices, unique_per_text, window_hashes, word_hashes,
 )
@@ -41,11 +41,11 @@ BLOCK = 512
 
 
 def prefix_depths(threshold: float, recall: float) -> list[int]:
-    """The longest prefix at which all trees together reach ``recall``; what shares a longer one shares it too."""
+    """The full depth, and the longest prefix at which all trees together reach ``recall``."""
     for depth in range(DEPTH, 1, -1):
         if 1 - (1 - threshold ** depth) ** TREES >= recall:
-            return [depth]
-    return [1]
+            return [DEPTH, depth]
+    return [DEPTH, 1]
 
 
 def shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -108,11 +108,17 @@ def _vertices(docs: DataFrame, words: int, depths: list[int]) -> DataFrame:
         sketch, f"doc_id {id_type}, vertex bigint, keys array<bigint>, signature binary, set binary")
 
 
+def _near_signatures(signatures: list[bytes], least: float) -> Callable[[int], np.ndarray]:
+    """A function that tells which signatures agree with the i-th in a share of ``least`` or more."""
+    matrix = np.frombuffer(b"".join(signatures), dtype=np.uint16).reshape(-1, TREES * DEPTH)
+    return lambda i: np.count_nonzero(matrix == matrix[i], axis=1) >= least * TREES * DEPTH
+
+
 def _candidates(vertices: DataFrame, threshold: float) -> DataFrame:
-    """record_id and key: vertices that share the key of a vertex whose signature is like theirs."""
-    pairs = leader_links(vertices.select("vertex", F.explode("keys").alias("key")))
+    """record_id and label: groups connected by vertices that share a prefix and have signatures alike."""
+    full, short = (vertices.select("vertex", F.explode(F.slice("keys", start, TREES)).alias("key")) for start in (1, TREES + 1))
     signs = vertices.select("vertex", "signature")
-    both = pairs.join(signs.toDF("a", "left"), "a").join(signs.toDF("b", "right"), "b")
+    both = leader_links(full).join(signs.toDF("a", "left"), "a").join(signs.toDF("b", "right"), "b")
     # Three standard deviations below the threshold.
     least = threshold - 3 * math.sqrt(threshold * (1 - threshold) / (TREES * DEPTH))
 
@@ -124,7 +130,7 @@ def _candidates(vertices: DataFrame, threshold: float) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(c).filter(near) for c in ("a", "b")], names=["a", "b"])
 
     kept = both.select("a", "b", "left", "right").mapInArrow(alike, "a bigint, b bigint")
-    return kept.select(F.explode(F.array("a", "b")).alias("record_id"), F.col("a").alias("key")).distinct()
+    return connected_by_keys(short, kept, signs, lambda found: _near_signatures(found, least))
 
 
 def _verified(groups: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
@@ -177,7 +183,7 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, words: int =
     known = sketched.where(F.col("vertex").isNotNull())
     one = stored(known.groupBy("vertex").agg(
         F.min("doc_id").alias("first"), F.first("keys").alias("keys"), F.first("signature").alias("signature")), "vertices")
-    groups = connected_components(_candidates(one, threshold)).withColumnRenamed("record_id", "vertex")
+    groups = stored(_candidates(one, threshold), "candidates").withColumnRenamed("record_id", "vertex")
     sets = known.join(groups.select("vertex"), "vertex", "left_semi").groupBy("vertex").agg(F.first("set").alias("set"))
     checked = stored(_verified(groups, sets, threshold), "checked")
     parts = connected_components(checked.select(F.col("vertex").alias("record_id"), F.col("hub").alias("key")))

@@ -56,6 +56,17 @@ def test_near_duplicates_are_one_class_and_copies_cost_no_links(spark):
     assert found == {0: (0, 1), 1: (0, 1), 2: (0, 1), 3: (3, 0), 4: (4, 0), 5: (4, 0), 6: (6, 0), 7: (7, 0), 8: (8, 0)}
 
 
+def test_near_duplicates_meet_under_a_prefix_whose_leader_is_unlike_them(spark):
+    rows = []
+    for i in range(20):  # ten pairs with one signature each; all twenty share one short prefix
+        keys = [1000 * i + k for k in range(2 * near_duplicates.TREES - 1)] + [-1]
+        signature = b"".join(hashlib.sha256(bytes([i // 2, k])).digest() for k in range(8))[:2 * near_duplicates.TREES * near_duplicates.DEPTH]
+        rows.append((i, keys, signature))
+    vertices = spark.createDataFrame(rows, "vertex long, keys array<long>, signature binary")
+    found = near_duplicates._candidates(vertices, 0.8).select("record_id").distinct().collect()
+    assert sorted(r.record_id for r in found) == list(range(20))
+
+
 def test_contamination_finds_exact_and_edited_items_only(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards quietly boil green tea"
     bench = spark.createDataFrame([(7, item), (8, None), (9, "ab")], "item_id long, text string")
