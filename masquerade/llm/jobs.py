@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from masquerade.llm.contamination import contaminated
 from masquerade.llm.fingerprints import compare_with_next, edited_copies
 from masquerade.llm.languages import fit_languages, identify_languages
+from masquerade.llm.mixing import mix_sources
 from masquerade.llm.near_duplicates import near_duplicates
 from masquerade.llm.packing import pack, pieces
 from masquerade.llm.passages import repeated_passages
@@ -31,6 +32,10 @@ TEXTS_PER_LANGUAGE = 3_000
 
 #: Shards that the documents are dealt into.
 SHARDS = 24
+#: Weights of the sources in a mix, in the order of their names, again and again.
+SOURCE_WEIGHTS = (3, 1, 2)
+#: Words of a mix for each word of the documents, and how often it may take a document.
+MIX_SHARE, MIX_REPEATS = 1.5, 2
 #: Texts whose strings the models of random and ordinary strings are fitted on, at most.
 TEXTS_WITH_STRINGS = 4_000
 
@@ -149,3 +154,12 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def edited_document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The class of each document among texts that a few edits turn into one another."""
     return edited_copies(_documents(spark, folder))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of the weighted sources takes."""
+    weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), F.col("source_no") % len(SOURCE_WEIGHTS) + 1)
+    pieces = mix_sources(_documents(spark, folder), weight, MIX_SHARE, MIX_REPEATS)
+    taken = F.coalesce(F.sum(F.when(F.col("slot").isNotNull(), F.col("length"))), F.lit(0))
+    return pieces.groupBy("source_no", "row_no", "doc_id", "size", "source_size", "target").agg(taken.alias("taken")).select(
+        "doc_id", "size", "source_size", "target", "taken")
