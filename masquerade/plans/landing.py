@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from masquerade.operators import profiles
 from masquerade.operators.materialize import checkpointed
-from masquerade.plans.common import read_table, work_folder
+from masquerade.plans import landing_release
+from masquerade.plans.common import job_key, read_table, vocabulary, work_folder
 from masquerade.sources import landing
 
 
@@ -70,3 +72,12 @@ def merchant_file_load(spark: SparkSession, folder: str) -> DataFrame:
     if typed.count() + quarantined.count() != total:
         raise RuntimeError("merchant load lost rows: typed plus quarantined differs from input")
     return typed
+
+
+def landing_release_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed record under its person's saved or new fakes, by the day its file was received."""
+    out, mapping = work_folder(spark, "landing-release"), read_table(spark, folder, "pseudonym_map")
+    version = mapping.agg(F.coalesce(F.max("key_version"), F.lit(1))).first()[0]
+    landing_release.release_landed_days(_files(spark, folder), mapping, vocabulary(spark, folder), job_key(spark), version, out)
+    return spark.read.parquet(f"{out}/release").select(
+        "received_day", "file_id", "record_no", "saved", "firstName", "lastName", "address", "dateOfBirth")

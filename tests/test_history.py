@@ -3,7 +3,10 @@
 import datetime as dt
 import random
 
+import duckdb
+
 from masquerade.operators import history
+from masquerade.plans.registers_sql import RECORD_HISTORY_SQL
 
 COLUMNS = ["record_id", *history.VALUES, "source_file", "loaded_at"]
 SCHEMA = ", ".join(f"{c} {'long' if c == 'record_id' else 'timestamp' if c == 'loaded_at' else 'string'}" for c in COLUMNS)
@@ -55,3 +58,11 @@ def test_history_equals_one_by_hand_and_merging_again_changes_nothing(spark, scr
     for day in (days[2], days[3], days[0], days[3]):
         history.merge_day(records, f"{scratch}/history", day)
     assert as_rows(history.read_history(spark, f"{scratch}/history")) == by_hand(rows)
+
+
+def test_reference_sql_equals_the_history_by_hand(spark):
+    rows = made_up_rows()
+    customer_records = spark.createDataFrame(rows, SCHEMA).toPandas()  # named as in the SQL
+    found = duckdb.sql(RECORD_HISTORY_SQL).fetchall()
+    assert len(customer_records) == len(rows)
+    assert sorted(found, key=lambda r: r[:2]) == by_hand(rows)
