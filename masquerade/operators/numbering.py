@@ -29,7 +29,10 @@ from masquerade.functions.keyed import encode_fields
 
 #: Parts that a group is dealt into, by a hash of the row, where no order is asked for.
 PARTS = 4096
+#: Copies of a row that a task makes at once.
+COPIES_AT_ONCE = 4096
 _PART, _KEY, _BEFORE = "_nr_part", "_nr_key", "_nr_before"
+_FIRST, _COPIES = "_nr_first", "_nr_copies"
 
 
 def number_rows(
@@ -69,6 +72,32 @@ def number_rows(
     return numbered.select(*(F.col(f"`{c}`") for c in df.columns if c != name), name)
 
 
+def number_alike(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+    """The distinct rows of ``df``, with the first number and the count of their copies in their group.
+
+    Copies are counted where they lie, so a group costs its distinct rows, which
+    are numbered in one task, however often each occurs.  What depends on a row's
+    values alone is best added before :func:`each_copy` brings the copies back.
+    """
+    alike = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(_COPIES))
+    earlier = Window.partitionBy(*group_cols).orderBy(*(F.col(c).asc_nulls_first() for c in order_cols)).rowsBetween(
+        Window.unboundedPreceding, -1)
+    return alike.withColumn(_FIRST, F.coalesce(F.sum(_COPIES).over(earlier), F.lit(0)) + 1)
+
+
+def each_copy(alike: DataFrame, name: str = "rowNumber", number_type: str = "int") -> DataFrame:
+    """Every copy that :func:`number_alike` counted, with its number; the copies of one row are made by many tasks."""
+    step = F.lit(COPIES_AT_ONCE)
+    blocks = F.sequence(F.col(_FIRST), F.col(_FIRST) + F.col(_COPIES) - 1, step)
+    last = F.least(F.col("_block") + step, F.col(_FIRST) + F.col(_COPIES)) - 1
+    spread = alike.withColumn("_block", F.explode(blocks)).withColumn("_last", last)
+    # With a fixed number, since adaptive execution would join these small partitions again.
+    tasks = int(alike.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = spread.repartition(tasks, F.xxhash64(*(F.col(c) for c in spread.columns)))
+    return dealt.withColumn(name, F.explode(F.sequence("_block", "_last").cast(f"array<{number_type}>"))).drop(
+        _FIRST, _COPIES, "_block", "_last")
+
+
 def id_range(column: str, size: int = 1 << 16) -> Column:
     """The range of ``size`` ids that an integer id lies in; splits a group ordered by that id."""
     return F.floor(F.col(column) / F.lit(size))

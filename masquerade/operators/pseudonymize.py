@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from masquerade.functions.fakes import Vocabulary, fake_address, fake_first_name, fake_last_name
 from masquerade.functions.keyed import encode_fields, hmac_hex, new_key
-from masquerade.operators.numbering import number_rows
+from masquerade.operators.numbering import each_copy, number_alike, number_rows
 
 IDENTITY = ("firstName", "lastName", "address")
 FAKES = ("fakeFirstName", "fakeLastName", "fakeAddress")
@@ -110,6 +110,7 @@ def pseudonymize(
     keep: Sequence[str] = ("dateOfBirth",),
     null_keys: str = "drop",
     cols: Sequence[str] = IDENTITY,
+    split: Column | None = None,
 ) -> DataFrame:
     """Replace each identity consistently and number its rows.
 
@@ -120,6 +121,10 @@ def pseudonymize(
 
     ``null_keys="drop"`` removes rows with a NULL identity part, as an equality
     join would; ``"keep"`` treats NULL as a value and leaves that fake NULL.
+
+    An identity's rows that agree in the kept columns are counted, not moved.
+    Where these columns tell most rows apart, as a record id does, give ``split``
+    to have a frequent identity numbered by many tasks; see :func:`number_rows`.
     """
     keep = list(keep)
     clash = [k for k in keep if k in cols]
@@ -131,8 +136,10 @@ def pseudonymize(
     rows = df.select(*cols, *keep)
     if null_keys == "drop":
         rows = drop_null_identities(rows, cols)
-    numbered = number_rows(rows, cols, keep)
-    faked = with_fakes(numbered, vocab, key, FAKES, cols)
+    if split is None:
+        faked = each_copy(with_fakes(number_alike(rows, cols, keep), vocab, key, FAKES, cols))
+    else:
+        faked = with_fakes(number_rows(rows, cols, keep, split=split), vocab, key, FAKES, cols)
     return faked.select(
         "rowNumber", *[F.col(f).alias(n) for f, n in zip(FAKES, cols)], *keep
     )
@@ -152,8 +159,7 @@ def pseudonymize_with_mapping(
     """
     keep = list(keep)
     rows = drop_null_identities(df.select(*cols, *keep), cols)
-    numbered = number_rows(rows, cols, keep)
-    joined = apply_mapping(numbered, mapping.select(*cols, *FAKES), cols)
+    joined = each_copy(apply_mapping(number_alike(rows, cols, keep), mapping.select(*cols, *FAKES), cols))
     return joined.select(
         "rowNumber", *[F.col(f).alias(n) for f, n in zip(FAKES, cols)], *keep
     )

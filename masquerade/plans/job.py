@@ -109,9 +109,13 @@ def daily_release(records: DataFrame, vocab: Vocabulary, key: bytes | str,
     return release, report
 
 
-def write_daily_release(release: DataFrame, path: str) -> None:
+def write_daily_release(release: DataFrame, path: str, report: DataFrame | None = None,
+                        dates: Sequence[dt.date | str] = ()) -> None:
     """Overwrite only the load-date partitions present in ``release``; other dates stay.
 
+    With the report and the chosen ``dates`` of a rerun, those that it released
+    nothing for are emptied as well.
+
     Each run commits its partitions atomically at the end, so a rerun after a
     stop rewrites the same dates and leaves the same table.
     """
@@ -122,6 +126,8 @@ def write_daily_release(release: DataFrame, path: str) -> None:
         .partitionBy("load_date")
         .parquet(path)
     )
+    if report is not None and dates:
+        empty_dates(release, report, path, dates)
 
 
 def empty_dates(release: DataFrame, report: DataFrame, path: str, dates: Sequence[dt.date | str]) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from masquerade.operators import checks, mapping as mp
 from masquerade.operators import pseudonymize as ps
 from masquerade.operators.materialize import stored
-from masquerade.operators.numbering import number_rows
+from masquerade.operators.numbering import id_range, number_rows
 from masquerade.plans.common import job_key, next_key, read_table, vocabulary, work_folder
 from masquerade.sources import landing
 
@@ -48,7 +48,8 @@ def audited_release(records: DataFrame, mapping: DataFrame) -> DataFrame:
     Keeps the real identity beside the fakes, for checks; a release drops it.
     """
     rows = ps.drop_null_identities(records.select("record_id", *ps.IDENTITY, "dateOfBirth"))
-    numbered = number_rows(rows, ps.IDENTITY, ("dateOfBirth", "record_id"))
+    numbered = number_rows(rows, ps.IDENTITY, ("dateOfBirth", "record_id"),
+                           split=F.struct("dateOfBirth", id_range("record_id")))
     return ps.apply_mapping(numbered, mapping.select(*ps.IDENTITY, *ps.FAKES))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from masquerade.operators import pseudonymize as ps
 from masquerade.operators.mapping import newest_versions
 from masquerade.operators.materialize import stored
-from masquerade.operators.numbering import number_rows
+from masquerade.operators.numbering import id_range, number_rows
 from masquerade.operators.records import merge_current, pick_delivery
 from masquerade.plans import job
 from masquerade.plans.common import job_key, read_table, vocabulary, work_folder
@@ -31,7 +31,7 @@ def pseudonymize_keep_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The release carrying record id and load date, for joins back to other tables."""
     out = ps.pseudonymize(
         records(spark, folder), vocabulary(spark, folder), key=job_key(spark),
-        keep=("record_id", "dateOfBirth", "etl_date"),
+        keep=("record_id", "dateOfBirth", "etl_date"), split=id_range("record_id"),
     )
     return out.select("record_id", "rowNumber", *ps.IDENTITY, "dateOfBirth", "etl_date")
 
@@ -39,7 +39,7 @@ def pseudonymize_keep_columns(spark: SparkSession, folder: str) -> DataFrame:
 def number_occurrences(spark: SparkSession, folder: str) -> DataFrame:
     """All records, numbered 1..k within each exact identity (NULL counts as a value)."""
     recs = records(spark, folder)
-    return number_rows(recs, ps.IDENTITY, RECORD_ORDER).select(*recs.columns, "rowNumber")
+    return number_rows(recs, ps.IDENTITY, RECORD_ORDER, split=F.struct(*RECORD_ORDER[:2])).select(*recs.columns, "rowNumber")
 
 
 def distinct_identities(spark: SparkSession, folder: str) -> DataFrame:

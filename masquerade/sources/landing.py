@@ -1,11 +1,10 @@
 """Landed customer CSV files: parse, validate, quarantine, and read accepted ones.
 
 Senders deliver files with LF or CRLF line ends, quoted fields that span lines,
-byte-order marks and the occasional broken record.  A folder of files that must
-all be good is read with Spark's CSV reader.  Where file bodies arrive as a
-column and each bad record needs a reason, a small record splitter runs inside
-``mapInPandas``, so the work spreads over the cluster file by file.  Both keep
-every value exactly as written.
+byte-order marks and the occasional broken record.  A small record splitter
+runs inside ``mapInPandas``, so the work spreads over the cluster file by file.
+It keeps every value exactly as written.  Where file bodies arrive as a column,
+each bad record gets a reason; a folder of files must be good throughout.
 
 The header must be exactly ``firstName,lastName,address,dateOfBirth,etl_date``.
 A file's reason is the first that applies: ``header``, ``quoting`` (a quote
@@ -20,18 +19,15 @@ from collections.abc import Iterator
 from itertools import islice
 
 import pandas as pd
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
-from masquerade.sources.files import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA, reader_options
+from masquerade.sources.files import CUSTOMER_COLUMNS, CUSTOMER_SCHEMA
 
 HEADER = ",".join(CUSTOMER_COLUMNS)
 BOM = "﻿"
 _FIELD_END = re.compile(r",|\r?\n")
-#: Stands for an empty unquoted field while Spark reads; no text holds this code point.
-UNSET = "\uffff"
 
 PARSED_SCHEMA = StructType(
     [StructField("file_id", LongType()), StructField("record_no", IntegerType())]
@@ -186,41 +182,29 @@ def declared_count_check(report: DataFrame) -> DataFrame:
     return accepted.select("file_id", "declared_rows", "records", status.alias("status"))
 
 
-def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the first row of each file, after checking that it is the header."""
-    file = None
-    for batch in batches:
-        names = batch.column("file").to_pylist()
-        first = [name != before for before, name in zip([file, *names], names)]
-        file = names[-1] if names else file
-        rows = batch.select(list(CUSTOMER_COLUMNS))
-        for row in rows.filter(pa.array(first, pa.bool_())).to_pylist():
-            if ",".join(v or "" for v in row.values()).removesuffix("\r") != HEADER:
-                raise ValueError("malformed landed CSV (header)")
-        yield rows.filter(pa.array([not f for f in first], pa.bool_()))
+def _good_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The records of each file, in bounded chunks; the first bad one raises."""
+
+    def records() -> Iterator[list[str | None]]:
+        for pdf in batches:
+            for file, body in zip(pdf["file"], pdf["value"]):
+                for no, fields, why in split_csv(body):
+                    if why:
+                        raise ValueError(f"malformed landed CSV ({why}): record {no} of {file}")
+                    yield fields
+
+    rows = records()
+    while chunk := list(islice(rows, _FLUSH_ROWS)):
+        yield pd.DataFrame(chunk, columns=list(CUSTOMER_COLUMNS))
 
 
 def read_landed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of landed customer CSV files as five strings, failing on any bad file.
 
-    Spark's CSV reader streams each file.  Its line end is set to LF, so that CRLF
-    inside a quoted value stays; the CR of a CRLF line end is then taken off the
-    last column.  A wrong header, a record without five fields or a broken quote
-    raises, so nothing downstream runs on a partial read.  A quote left open in
-    the last column would swallow the lines that follow, so a load date with a
-    line feed raises as well.  Blank lines and files without content hold no
-    records.
+    A file is read whole by one task and must fit into its memory: Spark's own
+    CSV reader takes a file that ends inside a quoted value, or that has a blank
+    after a closing quote, for a good one.  Values stay exactly as written; the
+    rules are those of :func:`split_csv`.  Empty files hold no records.
     """
-    rows = (
-        spark.read.schema(CUSTOMER_SCHEMA)
-        .options(**{**reader_options(UNSET), "header": "false"}, lineSep="\n", unescapedQuoteHandling="RAISE_ERROR")
-        .csv(path)
-        .select(*CUSTOMER_COLUMNS, F.col("_metadata.file_path").alias("file"))
-        .mapInArrow(_without_headers, CUSTOMER_SCHEMA)
-    )
-    last = F.col(CUSTOMER_COLUMNS[-1])
-    return rows.withColumn(
-        CUSTOMER_COLUMNS[-1],
-        F.when(last.contains("\n"), F.raise_error(F.lit("malformed landed CSV (quoting)")).cast("string"))
-        .when(last != "\r", F.regexp_replace(last, r"\r\z", "")),
-    )
+    texts = spark.read.text(path, wholetext=True).where("value != ''")
+    return texts.select("value", F.col("_metadata.file_path").alias("file")).mapInPandas(_good_records, CUSTOMER_SCHEMA)

@@ -125,7 +125,7 @@ def land(folder, **bodies):
 
 
 ODD_ROWS = [("a", None, "x\r\ny", 'say ""hi"", "you"', "01/03/2024"), ("", " b ", "c\nd", None, None),
-            landing.HEADER.split(","), ("é", ",", "\\", "1", "2"), ("é", ",", "\\", "1", "2")]
+            landing.HEADER.split(","), ("a", "b", "1 St\n\nTown", "1990-01-01", "01/03\n/2024"), ("é", ",", "\\", "1", "2"), ("é", ",", "\\", "1", "2")]
 
 
 def test_folder_keeps_values_as_written(spark, scratch):
@@ -142,6 +142,9 @@ def test_folder_keeps_values_as_written(spark, scratch):
     HEADER + 'a,b,"c,d,e\nf,g,h,i,j\n',
     HEADER + 'a,b,"c"x,d,e\n',
     HEADER + 'a,b,c,d,"e\nf,g,h,i,j\n',
+    HEADER + 'a,b,c,d,"e',
+    HEADER + 'a,b,"c" ,d,e\n',
+    HEADER + "a,b,c,d,e\n\n",
     "lastName,firstName,address,dateOfBirth,etl_date\na,b,c,d,e\n",
     "a,b,c,d,e\n",
 ])

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from masquerade.operators.numbering import id_range, number_rows
+from masquerade.operators.numbering import each_copy, id_range, number_alike, number_rows
 
 
 def brute_force(rows):
@@ -72,3 +72,13 @@ def test_hot_group_is_spread_over_many_tasks(spark):
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert all(r.rowNumber == r.o + 1 for r in rows)
     assert max(collections.Counter(r.task for r in rows).values()) < 5000
+
+
+def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
+    rows = sample_rows()
+    df = spark.createDataFrame(rows, "g1 string, g2 string, o string").repartition(7)
+    assert numbers(each_copy(number_alike(df, ("g1", "g2"), ("o",)))) == brute_force(rows)
+    alike = spark.range(100_000).select(F.lit("HOT").alias("g"), F.lit("1900-01-01").alias("o"))
+    made = each_copy(number_alike(alike, ("g",), ("o",))).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.rowNumber for r in made) == list(range(1, 100_001))
+    assert max(collections.Counter(r.task for r in made).values()) < 50_000

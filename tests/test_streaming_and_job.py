@@ -10,7 +10,7 @@ import os
 import pytest
 
 from masquerade.functions.fakes import Vocabulary
-from masquerade.plans.job import daily_release, empty_dates, run_pseudonymize_job, write_daily_release
+from masquerade.plans.job import daily_release, run_pseudonymize_job, write_daily_release
 from masquerade.sources import landing
 from masquerade.sources.files import read_csv
 from masquerade.streaming import jobs
@@ -128,12 +128,13 @@ def test_job_fails_before_writing_and_succeeds_on_good_files(spark, scratch, sf0
                                           "dateOfBirth string").collect()
     assert sorted(r.rowNumber for r in release) == [1, 2]
     assert len({(r.firstName, r.lastName, r.address) for r in release}) == 1
-    with open(f"{scratch}/in/b.csv", "w", encoding="utf-8") as fh:
-        fh.write(landing.HEADER + "\nA,B,C\n")
     before = sorted(os.listdir(out))
-    with pytest.raises(Exception):
-        run_pseudonymize_job(spark, f"{scratch}/in", out, vocab, "k")
-    assert sorted(os.listdir(out)) == before
+    for broken in ("A,B,C\n", "A,B,C,D,\"cut off", "A,B,\"C\" ,D,E\n"):
+        with open(f"{scratch}/in/b.csv", "w", encoding="utf-8") as fh:
+            fh.write(f"{landing.HEADER}\n{broken}")
+        with pytest.raises(Exception):
+            run_pseudonymize_job(spark, f"{scratch}/in", out, vocab, "k")
+        assert sorted(os.listdir(out)) == before
     with pytest.raises(ValueError):
         run_pseudonymize_job(spark, f"{scratch}/in", f"{scratch}/in/release", vocab, "k")
 
@@ -241,8 +242,7 @@ def test_daily_release_overwrites_only_the_dates_it_processes(spark, scratch, sf
     # a rerun that releases nothing for a date leaves no old rows there
     day = ["2024-03-01"]
     again, report = daily_release(records.where("record_id = 3"), vocab, "k", dates=day)
-    write_daily_release(again, table)
-    empty_dates(again, report, table, day)
+    write_daily_release(again, table, report, day)
     assert [str(r.load_date) for r in spark.read.parquet(table).collect()] == ["2024-03-02"]
     write_daily_release(daily_release(records, vocab, "k")[0], table)
     assert sorted(tuple(r) for r in spark.read.parquet(table).collect()) == first
