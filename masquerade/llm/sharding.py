@@ -3,8 +3,13 @@
 Rows that share a link value are linked.  Balanced label propagation moves them
 towards one another: each round finds how many members every link has in every
 shard, and a row moves to the shard that holds most of its neighbours.  Quotas
-limit the moves between each two shards, so no shard outgrows its size.  Rows
-without links have no preference and fill the shards up at the end.
+limit the moves between each two shards, so no shard outgrows its size.
+
+In the end every link settles where most of its members are, and the rows are
+laid on one line: shard after shard, the rows of a link side by side, and rows
+without links where a shard has room.  The line is cut into shards of equal
+size.  So a cut splits one link at most, and a link that is larger than a shard
+fills as few as it can, whatever share of the table is linked.
 
 All work on rows is built-in joins and aggregates.  The driver sees one number
 for each pair of shards.
@@ -22,6 +27,10 @@ ROUNDS = 8
 #: Propagation ends early when a round would move no more than this share of the rows.
 SETTLED = 0.001
 _DRAWS = 1 << 30
+#: Homes of links that are larger than a shard, and of rows without links.
+_LARGE, _FREE = -1, -2
+#: Parts that a home's rows are sorted in, and members from which a link is sorted in parts of its own.
+_PARTS, _HOT_ROWS = 1 << 10, 1 << 10
 
 
 def _quotas(loads: list[float], wishes: dict[tuple[int, int], int], size: float) -> dict[tuple[int, int], float]:
@@ -77,6 +86,31 @@ def _propagated(linked: DataFrame, shards: int, size: float, rounds: int) -> Dat
     return state.select("_row", "home")
 
 
+def _on_line(numbered: DataFrame, linked: DataFrame, homes: DataFrame, size: float) -> DataFrame:
+    """_row, home and _place: each row's place from 0 among those of its home, linked rows side by side.
+
+    A row goes with the largest of its links, to the shard that holds most of
+    that link's members.  Links larger than a shard share a home of their own,
+    and so do rows without links.
+    """
+    members = stored(linked.join(homes, "_row").select("_row", "home", F.explode("links").alias("link")), "members")
+    held = members.groupBy("link", "home").agg(F.count(F.lit(1)).alias("n"))
+    settled = stored(held.groupBy("link").agg(F.sum("n").alias("n"), F.max_by("home", F.struct("n", "home")).alias("home")), "settled")
+    anchors = members.drop("home").join(settled, "link").groupBy("_row").agg(F.max(F.struct("n", "link", "home")).alias("to"))
+    known = numbered.select("_row").join(anchors, "_row", "left")
+    n, chance = F.col("to.n"), F.xxhash64("_row")
+    hot = n > _HOT_ROWS
+    line = known.select(
+        "_row", F.when(n.isNull(), _FREE).when(n > size, _LARGE).otherwise(F.col("to.home")).alias("home"),
+        F.xxhash64("to.link").alias("link"), chance.alias("chance"),
+        # Parts that a task can sort: links by their hash, a frequent one by itself and its rows by theirs.
+        F.when(n.isNull(), F.pmod(chance, F.lit(_PARTS))).otherwise(F.pmod(F.xxhash64("to.link"), F.lit(_PARTS))).alias("a"),
+        F.when(hot, F.xxhash64("to.link")).alias("b"),
+        F.when(hot, F.pmod(chance, F.greatest(F.lit(8), F.floor(n / (1 << 16))))).alias("c"))
+    placed = number_rows(stored(line, "rows"), ("home",), ("a", "b", "c", "link", "chance"), "_n", "bigint", split=F.struct("a", "b", "c"))
+    return placed.select("_row", "home", (F.col("_n") - 1).alias("_place"))
+
+
 def _at(values: list[int], place: Column) -> Column:
     """The value at ``place``, from 0; one literal however many values there are."""
     known = F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
@@ -88,8 +122,7 @@ def balanced_shards(rows: DataFrame, links: Column, shards: int, rounds: int = R
 
     ``links`` is an array of values that the row shares with its neighbours;
     null values and a null array link nothing.  Shards differ by one row at
-    most, whatever the links.  A group of linked rows larger than a shard fills
-    one shard after another.  Every row keeps its columns, and repeated rows
+    most, whatever the links.  Every row keeps its columns, and repeated rows
     stay apart.  Columns named ``shard`` or ``slot`` are replaced.
     """
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
@@ -104,29 +137,28 @@ def balanced_shards(rows: DataFrame, links: Column, shards: int, rounds: int = R
     linked = ties.join(shared, "link").groupBy("_row").agg(F.collect_set("link").alias("links"))
     homes = _propagated(linked, shards, total / shards, rounds)
 
-    placed = number_rows(
-        numbered.select("_row").join(homes, "_row", "left").select("_row", F.coalesce("home", F.lit(-1)).alias("home")),
-        ("home",), name="_n", number_type="bigint")
-    placed = stored(placed, "placed")
-    loads = {r["home"]: r["count"] for r in placed.groupBy("home").count().collect()}
-
-    # Unlinked rows, then those beyond a shard's size, fill what room the shards have left.
-    held = [min(loads.get(t, 0), sizes[t]) for t in range(shards)]
-    queue, waiting, room, filled = [], loads.get(-1, 0), [], 0
-    for t in range(shards):
-        queue.append(waiting)
-        waiting += loads.get(t, 0) - held[t]
-        room.append(filled)
-        filled += sizes[t] - held[t]
-    home, place = F.col("home"), F.col("_n") - 1
-    stays = (home >= 0) & (place < _at(sizes, F.greatest(home, F.lit(0))))
-    turn = F.when(home < 0, place).otherwise(_at(queue, F.greatest(home, F.lit(0))) + place - _at(sizes, F.greatest(home, F.lit(0))))
-    # The last shard whose room begins at or before the row's turn, and has any.
-    starts = F.array(*(F.lit(room[t] if sizes[t] > held[t] else filled + 1).cast("bigint") for t in range(shards)))
-    open_to = F.array_max(F.transform(starts, lambda r, t: F.when(r <= F.col("_turn"), t).otherwise(F.lit(-1))))
-    dealt = placed.select("_row", home, place.alias("_place"), stays.alias("_stays"), turn.alias("_turn"))
-    dealt = dealt.withColumn("shard", F.when(F.col("_stays"), home).otherwise(open_to).cast("int"))
-    slot = F.when(F.col("_stays"), F.col("_place")).otherwise(
-        _at(held, F.col("shard")) + F.col("_turn") - _at(room, F.col("shard")))
-    dealt = dealt.select("_row", "shard", slot.cast("bigint").alias("slot"))
+    placed = stored(_on_line(numbered, linked, homes, total / shards), "line")
+    counts = {r["home"]: r["count"] for r in placed.groupBy("home").count().collect()}
+    edges = [sum(sizes[:t]) for t in range(shards + 1)]
+    free, at, begins, gaps, taken = counts.get(_FREE, 0), 0, [], [], []
+    for home in range(_LARGE, shards):
+        begins.append(at)
+        at += counts.get(home, 0)
+        room = min(free - sum(gaps), next(e for e in edges if e >= at) - at)
+        taken.append(sum(gaps))
+        gaps.append(room)
+        at += room
+    # The last gap that begins at or before the row's turn, and has any room; after all of them, the line's end.
+    starts = F.array(*(F.lit(taken[i] if gaps[i] else total + 1).cast("bigint") for i in range(len(gaps))))
+    gap = F.array_max(F.transform(starts, lambda r, i: F.when(r <= F.col("_place"), i).otherwise(F.lit(0))))
+    class_no = F.greatest(F.col("home"), F.lit(_LARGE)) - _LARGE
+    ends = [b + counts.get(home, 0) for b, home in zip(begins, range(_LARGE, shards))]
+    position = F.when(F.col("home") != _FREE, _at(begins, class_no) + F.col("_place")).when(
+        F.col("_place") < sum(gaps), _at(ends, gap) + F.col("_place") - _at(taken, gap)).otherwise(
+        F.lit(at - sum(gaps)) + F.col("_place"))
+    shard = F.size(F.filter(F.array(*map(F.lit, edges)), lambda e: e <= F.col("_position"))) - 1
+    filled = [e for i, e in enumerate(edges) if i < shards and sizes[i]]  # shards without rows come last
+    shard = F.least(shard, F.lit(max(0, len(filled) - 1)))
+    dealt = placed.withColumn("_position", position).withColumn("shard", shard.cast("int")).select(
+        "_row", "shard", (F.col("_position") - _at(edges, F.col("shard"))).cast("bigint").alias("slot"))
     return numbered.join(dealt, "_row").select(*(F.col("_values").getField(c).alias(c) for c in kept), "shard", "slot")

@@ -103,6 +103,24 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark, rows):
     assert all(v == list(range(len(v))) for v in slots.values())
 
 
+@pytest.mark.parametrize("copies, split", [
+    ("id div 2", 23),  # nothing but pairs: a group for each border
+    ("if(id < 6000, id div 2, id)", 0),
+    ("if(id % 3 = 0, -1, id)", 1),
+    ("if(id % 3 = 0, -1, id div 7)", 24),
+])
+def test_shards_keep_copies_together_however_many_there_are(spark, copies, split):
+    docs = spark.range(12_000).repartition(5).select("id", F.expr(copies).alias("g"))
+    found = sharding.balanced_shards(docs, F.array("g"), 24).collect()
+    places, shards = {}, {}
+    for r in found:
+        places.setdefault(r.g, set()).add(r.shard)
+        shards.setdefault(r.shard, []).append(r.slot)
+    assert len(found) == 12_000 and all(sorted(v) == list(range(500)) for v in shards.values()) and len(shards) == 24
+    assert sum(len(v) > 1 for v in places.values()) <= split
+    assert len(places.get(-1, "")) in (0, 8)
+
+
 def test_packing_is_an_exact_round_trip(spark):
     from tokenizers import Tokenizer
 
