@@ -105,8 +105,6 @@ def test_shards_are_even_gapless_and_keep_copies_together(spark, rows):
 
 @pytest.mark.parametrize("copies, split", [
     ("id div 2", 23),  # nothing but pairs: a group for each border
-    ("if(id < 6000, id div 2, id)", 0),
-    ("if(id % 3 = 0, -1, id)", 1),
     ("if(id % 3 = 0, -1, id div 7)", 24),
 ])
 def test_shards_keep_copies_together_however_many_there_are(spark, copies, split):

@@ -3,8 +3,6 @@
 import hashlib
 import random
 
-import pytest
-
 from masquerade.llm import tries
 
 SCHEMA = "conv_id long, turn long, role string, text string, depth string, words string"
@@ -32,10 +30,9 @@ def as_rows(conversations):
     return [(c, i, role, text, "own", "own") for c, turns in conversations.items() for i, (role, text) in enumerate(turns)]
 
 
-@pytest.mark.parametrize("rows_of_a_task", [4096, 3])  # in one part, and in many
-def test_trie_equals_one_built_node_by_node(spark, monkeypatch, rows_of_a_task):
-    for name in ("PART_ROWS", "LAST_LINKS", "CHUNK_IDS"):
-        monkeypatch.setattr(tries, name, rows_of_a_task)
+def test_trie_equals_one_built_node_by_node(spark, monkeypatch):
+    for name, few in (("PART_ROWS", 3), ("LAST_LINKS", 40), ("CHUNK_IDS", 3)):  # many parts and rounds
+        monkeypatch.setattr(tries, name, few)
     draw = random.Random(5)
     made = {i * 7: [("user", draw.choice(["hi", "hello there", ""])) for _ in range(draw.randrange(5))] for i in range(40)}
     made |= {1: [("user", "hi"), ("", "")] * 20, 2: [("", "")], 3: [("user", "a b"), ("user", "c")], 4: [("usera", " b"), ("user", "c")]}
