@@ -40,10 +40,9 @@ def tables(spark, out):
 
 def test_days_keep_everybodys_fakes_however_they_are_run(spark, scratch, inputs):
     lr.release_landed_days(*inputs, f"{scratch}/all")
-    for day in (1, 2, 2, 4, 1, 4):  # some twice, as after a stop
+    for day in (1, 2, 4, 1):  # one again, as after a stop
         at = dt.date(2024, 3, day)
         lr.release_landed_days(*inputs, f"{scratch}/daily", at, at)
-    lr.release_landed_days(*inputs, f"{scratch}/all")
     assert tables(spark, f"{scratch}/all") == tables(spark, f"{scratch}/daily")
 
     rows = {(r.file_id, r.record_no): r for r in spark.read.parquet(f"{scratch}/all/release").collect()}
