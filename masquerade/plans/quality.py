@@ -49,7 +49,7 @@ def audited_release(records: DataFrame, mapping: DataFrame) -> DataFrame:
     """
     rows = ps.drop_null_identities(records.select("record_id", *ps.IDENTITY, "dateOfBirth"))
     numbered = number_rows(rows, ps.IDENTITY, ("dateOfBirth", "record_id"),
-                           split=F.struct("dateOfBirth", id_range("record_id")))
+                           split=F.struct("dateOfBirth", id_range("record_id", 1 << 20)))
     return ps.apply_mapping(numbered, mapping.select(*ps.IDENTITY, *ps.FAKES))
 
 

@@ -17,6 +17,9 @@ RECORD_ORDER = ("dateOfBirth", "etl_date", "loaded_at", "record_id",
                 "email", "phone", "retailer_id", "source_file")
 """Order of an identity's records when numbering them; later columns only break ties."""
 
+FREQUENT = 1 << 20
+"""Records of one identity and birth date that a task numbers at most, before they are split further."""
+
 
 def records(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "customer_records")
@@ -37,9 +40,19 @@ def pseudonymize_keep_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def number_occurrences(spark: SparkSession, folder: str) -> DataFrame:
-    """All records, numbered 1..k within each exact identity (NULL counts as a value)."""
+    """All records, numbered 1..k within each exact identity (NULL counts as a value).
+
+    An identity's records are numbered by birth date.  Only where very many share
+    one, as a placeholder's do, are they split by load date and hour of arrival too.
+    """
     recs = records(spark, folder)
-    return number_rows(recs, ps.IDENTITY, RECORD_ORDER, split=F.struct(*RECORD_ORDER[:2])).select(*recs.columns, "rowNumber")
+    # A clash of hashes only splits records that need not be.  Stored, so that the join knows how few there are.
+    place = F.xxhash64(*ps.IDENTITY, "dateOfBirth")
+    counts = recs.groupBy(place.alias("_place")).agg(F.count(F.lit(1)).alias("_n"))
+    frequent = stored(counts.where(F.col("_n") > FREQUENT).select("_place", F.lit(True).alias("_frequent")), "frequent")
+    marked = recs.withColumn("_place", place).join(frequent, "_place", "left").select(*recs.columns, "_frequent")
+    finer = F.when(F.col("_frequent"), F.struct("etl_date", F.date_trunc("hour", "loaded_at")))
+    return number_rows(marked, ps.IDENTITY, RECORD_ORDER, split=F.struct("dateOfBirth", finer)).select(*recs.columns, "rowNumber")
 
 
 def distinct_identities(spark: SparkSession, folder: str) -> DataFrame:

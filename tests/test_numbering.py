@@ -6,6 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from masquerade.operators.numbering import each_copy, id_range, number_alike, number_rows
+from masquerade.plans import release
 
 
 def brute_force(rows):
@@ -82,3 +83,10 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(spark):
     made = each_copy(number_alike(alike, ("g",), ("o",))).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(r.rowNumber for r in made) == list(range(1, 100_001))
     assert max(collections.Counter(r.task for r in made).values()) < 50_000
+
+
+def test_records_of_a_frequent_birth_date_keep_their_numbers_when_split(spark, sf001, monkeypatch):
+    whole = release.number_occurrences(spark, sf001)
+    monkeypatch.setattr(release, "FREQUENT", 3)
+    split = release.number_occurrences(spark, sf001)
+    assert split.count() == whole.count() and split.exceptAll(whole).isEmpty()
