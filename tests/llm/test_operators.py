@@ -76,6 +76,41 @@ def test_contamination_finds_exact_and_edited_items_only(spark):
     assert contamination.contaminated(odd(spark), bench).count() == 0
 
 
+def _fewest_edits(item, text):
+    """Edit distance between ``item`` and the part of ``text`` that is nearest to it."""
+    row = [0] * (len(text) + 1)
+    for i, char in enumerate(item, 1):
+        last, row = row, [i]
+        for j, other in enumerate(text, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (char != other)))
+    return min(row)
+
+
+@pytest.mark.parametrize("change", ["every third word", 0.1, 0.15, 0.19])
+def test_contamination_finds_items_whose_edits_are_spread(spark, change):
+    draw = random.Random(5)
+    items = [" ".join("".join(draw.choices("aeinorst", k=draw.randint(2, 9))) for _ in range(draw.randint(15, 30))) for _ in range(40)]
+    texts = []
+    for item in items:
+        if change == "every third word":
+            edited = " ".join(w[:1] + "x" + w[2:] if i % 3 == 0 else w for i, w in enumerate(item.split()))
+        else:
+            edited = "".join(draw.choice("bcdfgh") if c != " " and draw.random() < change else c for c in item)
+        texts.append(f"{words(0, 9)} {edited} {words(20, 9)}")
+    expected = {(i, i, _fewest_edits(item, text)) for i, (item, text) in enumerate(zip(items, texts))}
+    expected = {(i, j, edits) for i, j, edits in expected if edits <= contamination.MAX_EDITS * len(items[i])}
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = {(r.doc_id, r.item_id, r.edits) for r in contamination.contaminated(table(spark, texts), bench).collect()}
+    assert found <= expected and len(found) >= 0.9 * len(expected) >= 27
+
+
+def test_contamination_of_or_by_nothing(spark):
+    bench = spark.createDataFrame([(1, words(0, 20)), (1, words(0, 20))], "item_id long, text string")
+    assert contamination.contaminated(odd(spark).limit(0), bench).count() == 0
+    assert contamination.contaminated(odd(spark), bench.limit(0)).count() == 0
+    assert contamination.contaminated(table(spark, [words(0, 20)] * 2), bench).count() == 2
+
+
 def test_secrets_by_pattern_and_by_letters(spark):
     # Credentials made up for the test.
     letters = str.maketrans("abcdef", "qXzKwJ")
