@@ -90,7 +90,9 @@ def _separating_terms(labelled: DataFrame, most: int) -> np.ndarray:
                 ], names=["term", "n", "ones"])
 
     totals = labelled.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("ones")).first()
-    rows, ones = F.lit(float(totals["n"])), F.lit(float(totals["ones"] or 0))
+    if not totals["ones"]:
+        return np.zeros(0, dtype=np.uint64)
+    rows, ones = F.lit(float(totals["n"])), F.lit(float(totals["ones"]))
 
     def part(seen, expected):
         return F.when(seen > 0, seen * F.log(seen / expected)).otherwise(0.0)
