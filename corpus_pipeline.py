@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from masquerade.llm import jobs
@@ -16,24 +16,41 @@ from masquerade.llm.contamination import contaminated
 from masquerade.llm.near_duplicates import near_duplicates
 from masquerade.llm.packing import pack, pieces
 from masquerade.llm.secrets import masked
+from masquerade.llm.toxicity import index_examples, score_toxicity
+
+
+def _row() -> Column:
+    """What a row is told by: its id and text, since ids may be null or repeated.  Sorts as ids from 0 do."""
+    return F.concat_ws(":", F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.hex(F.xxhash64("text")))
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    return docs.select(_row().alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without the rows that ``found`` names."""
+    gone = found.select(F.col("doc_id").alias("gone_row")).distinct()
+    return docs.join(gone, _row() == gone["gone_row"], "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the labelled examples don't speak against."""
-    toxic = jobs.toxicity_scores(spark, folder, docs).where("score >= 0.5").select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that the labelled examples don't speak against.  Null and empty texts stay."""
+    examples = jobs.labelled_texts(spark, folder, docs, "toxic").withColumn("doc_id", F.col("doc_id").cast("string"))
+    return _without(docs, score_toxicity(_rows(docs), index_examples(examples, docs)).where("score >= 0.5"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of each class of near-identical texts, once."""
-    repeated = near_duplicates(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(repeated, "doc_id", "left_anti").select(*docs.columns).distinct()
+    """The document with the smallest id of each class of near-identical texts; rows alike in all columns stay once.
+
+    Texts without a word are in no class, so all of them stay.
+    """
+    return _without(docs, near_duplicates(_rows(docs)).where("doc_id <> class_id")).distinct()
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    found = contaminated(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    return _without(docs, contaminated(_rows(docs), spark.read.parquet(f"{folder}/benchmark.parquet")))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
