@@ -137,3 +137,24 @@ def test_long_chain_with_descending_ids_is_one_component(spark):
     links = [(300 - i, k) for i in range(300) for k in (i, i + 1)]
     found = connected_components(spark.createDataFrame(links, "record_id long, key long")).collect()
     assert len(found) == 300 and {r.label for r in found} == {1}
+
+
+def rounds_of_labels(spark):
+    """The tables of labels that passing them on has stored so far."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(spark.sparkContext.getCheckpointDir())
+    found = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+    return sum(f.getPath().getName().startswith("masquerade-labels-") for f in found)
+
+
+def test_records_whose_keys_agree_need_no_labels_passed_on(spark):
+    rows = [(i, f"N{i % 50}", "L", "A", f"{i % 50}@x.test", f"555000{i % 50:04d}") for i in range(400)]
+    before = rounds_of_labels(spark)
+    found = clusters.identity_clusters(spark.createDataFrame(
+        rows, "record_id long, firstName string, lastName string, address string, email string, phone string")).collect()
+    assert {tuple(r) for r in found} == {(i, i % 50, 8) for i in range(400)}
+    assert rounds_of_labels(spark) == before
+
+
+def test_records_without_a_shared_key_are_components_too(spark):
+    edges = spark.createDataFrame([(5, 1), (5, 2), (7, 2), (7, 3), (6, 3), (9, 4)], "record_id long, key long")
+    assert {tuple(r) for r in clusters.connected_components(edges).collect()} == {(5, 5), (7, 5), (6, 5), (9, 9)}
