@@ -4,7 +4,8 @@ The history is a folder of Parquet partitions, one for each day merged.  A day's
 partition holds the versions that began on it and new copies of those that ended
 on it; the earlier copy, without an end, stays where it is.  Merging a day reads
 only what earlier days wrote and replaces only its own partition.  So a day can
-be merged again, after a stop or by mistake, without a change.
+be merged again, after a stop or by mistake, without a change.  Of the earlier
+history, only the records that arrived again are shuffled.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql.types import DateType, IntegerType, StructField, StructType, Ti
 from pyspark.sql.window import Window
 
 from masquerade.functions.dates import utc_date
+from masquerade.operators.lookup import likely_among
 from masquerade.streaming.sinks import read_or_empty
 
 VALUES = ("firstName", "lastName", "address", "dateOfBirth", "etl_date", "email", "phone", "retailer_id")
@@ -46,21 +48,24 @@ def merge_day(records: DataFrame, path: str, day: dt.date) -> None:
     arrived = records.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
     lowest = F.min(F.struct(*(F.struct(F.col(c).isNotNull(), F.col(c).alias(c)).alias(c)
                               for c in records.columns if c not in ("record_id", "loaded_at"))))
-    rows = arrived.groupBy("record_id", F.col("loaded_at").alias("valid_from")).agg(lowest.alias("low")).select(
-        "record_id", F.lit(None).cast("int").alias("known"), F.struct(*(F.col(f"low.{c}.{c}") for c in VALUES)).alias("values"),
-        "valid_from")
+    # Dealt by record once: grouping, joining and comparing all need it so.
+    rows = arrived.repartition("record_id").groupBy("record_id", F.col("loaded_at").alias("valid_from")).agg(
+        lowest.alias("low")).select("record_id", F.struct(*(F.col(f"low.{c}.{c}") for c in VALUES)).alias("values"), "valid_from")
     before = read_or_empty(records.sparkSession, path, _schema(records)).where(F.col("day") < F.lit(day))
-    latest = before.join(arrived.select("record_id").distinct(), "record_id", "left_semi").groupBy("record_id").agg(
-        F.max("version").alias("known"), F.max_by(F.struct(*VALUES), "version").alias("values"),
-        F.max("valid_from").alias("valid_from"))
+    latest = likely_among(before, arrived, "record_id").groupBy("record_id").agg(
+        F.max(F.struct("version", F.struct(*VALUES).alias("values"), "valid_from")).alias("known"))
 
     in_time = Window.partitionBy("record_id").orderBy("valid_from")
-    changed = ~F.col("values").eqNullSafe(F.lag("values").over(in_time)) | (F.row_number().over(in_time) == 1)
-    starts = latest.unionByName(rows).withColumn("changed", changed).where("changed")
+    is_first = F.row_number().over(in_time) == 1
+    previous = F.when(is_first, F.col("known.values")).otherwise(F.lag("values").over(in_time))
+    changed = (is_first & F.col("known").isNull()) | ~F.col("values").eqNullSafe(previous)
+    starts = rows.join(latest, "record_id", "left").withColumn("changed", changed).where("changed")
     versions = starts.withColumns({
-        "version": (F.coalesce(F.first("known").over(in_time), F.lit(1)) + F.row_number().over(in_time) - 1).cast("int"),
-        "valid_to": F.lead("valid_from").over(in_time)})
-    news = versions.where("known IS NULL OR valid_to IS NOT NULL").select(
+        "nth": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)})
+    begun = F.struct((F.coalesce("known.version", F.lit(0)) + F.col("nth")).alias("version"), "values", "valid_from", "valid_to")
+    ended = F.struct("known.version", "known.values", "known.valid_from", F.col("valid_from").alias("valid_to"))
+    copies = F.array_compact(F.array(begun, F.when((F.col("nth") == 1) & F.col("known").isNotNull(), ended)))
+    news = versions.select("record_id", F.inline(copies)).select(
         "record_id", "version", "values.*", "valid_from", "valid_to")
     news.write.mode("overwrite").parquet(f"{path.rstrip('/')}/day={day.isoformat()}")
 

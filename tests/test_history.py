@@ -6,6 +6,7 @@ import random
 import duckdb
 
 from masquerade.operators import history
+from masquerade.operators.lookup import likely_among
 from masquerade.plans.registers_sql import RECORD_HISTORY_SQL
 
 COLUMNS = ["record_id", *history.VALUES, "source_file", "loaded_at"]
@@ -66,3 +67,13 @@ def test_reference_sql_equals_the_history_by_hand(spark):
     found = duckdb.sql(RECORD_HISTORY_SQL).fetchall()
     assert len(customer_records) == len(rows)
     assert sorted(found, key=lambda r: r[:2]) == by_hand(rows)
+
+
+def test_lookup_keeps_all_wanted_keys_few_others_and_moves_no_rows(spark):
+    table = spark.range(200_000).selectExpr("id AS record_id", "id % 7 AS value")
+    found = likely_among(table, spark.range(0, 400_000, 100).toDF("record_id"), "record_id")
+    ids = {r.record_id for r in found.collect()}
+    assert ids >= set(range(0, 200_000, 100)) and len(ids) < 4_000
+    assert found.columns == table.columns
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
