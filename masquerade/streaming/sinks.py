@@ -1,9 +1,9 @@
 """Exactly-once batch outputs for ``foreachBatch`` jobs.
 
 A micro-batch that is replayed after a failure gets the same batch id.  Every
-output of batch N goes to the partition ``batch_id=N`` of its table and is
-written with dynamic partition overwrite, so a replay replaces what the failed
-attempt left instead of adding to it.  Jobs that must not repeat an earlier
+output of batch N goes to the partition ``batch_id=N`` of its table and
+overwrites it, so a replay replaces what the failed attempt left instead of
+adding to it.  Jobs that must not repeat an earlier
 output (a record id, an identity, a file) compare against partitions below N
 only, so a replay decides exactly as the first attempt did.
 """
@@ -21,24 +21,23 @@ BATCH = "batch_id"
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Replace partition ``batch_id`` of the table at ``path`` with ``df``.
 
-    ``partition_by`` adds leading partition columns, so readers can prune by
-    them as well as by batch.
+    The rows go straight into the partition's folder, so they are computed once
+    and never cached.  An empty batch leaves a file without rows there.
 
-    An empty batch writes nothing: a partitioned write of no rows would leave a
-    schema-only file at the table root, outside every partition.  A replayed
-    batch is empty exactly when its first attempt was, so nothing is lost.
+    ``partition_by`` adds leading partition columns, so readers can prune by
+    them as well as by batch.  Such a ``df`` must have rows: a partitioned write
+    of none would leave a file at the table's root, outside every partition.
     """
-    rows = df.withColumn(BATCH, F.lit(int(batch_id)).cast("long")).persist()
-    try:
-        if not rows.isEmpty():
-            (
-                rows.write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(*partition_by, BATCH)
-                .parquet(path)
-            )
-    finally:
-        rows.unpersist()
+    if not partition_by:
+        df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{BATCH}={int(batch_id)}")
+        return
+    (
+        df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by, BATCH)
+        .parquet(path)
+    )
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
