@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from masquerade.functions.keyed import row_digest
 from masquerade.operators.materialize import stored
 from masquerade.operators.pseudonymize import FAKES, IDENTITY, drop_null_identities
 
@@ -47,12 +48,20 @@ def table_diff(left: DataFrame, right: DataFrame) -> DataFrame:
 def release_consistency(records: DataFrame, audited: DataFrame) -> DataFrame:
     """One row judging a release that still carries the real identity next to its fakes.
 
-    ``audited`` has the identity columns, the fake columns and rowNumber.
+    ``audited`` has the identity columns, the fake columns and rowNumber.  Real
+    and fake people are told apart by 16-byte digests, so that grouping holds no
+    names and addresses in memory.
     """
     input_rows = drop_null_identities(records).select(F.count(F.lit(1))).scalar()
-    per_identity = audited.groupBy(*IDENTITY).agg(
+    given = F.lit(True)
+    for c in FAKES:
+        given &= F.col(c).isNotNull()
+    people = audited.select(
+        row_digest(*(F.col(c) for c in IDENTITY)).alias("person"),
+        F.when(given, row_digest(*(F.col(c) for c in FAKES))).alias("fake"), "rowNumber")
+    per_identity = people.groupBy("person").agg(
         F.count(F.lit(1)).alias("k"),
-        F.countDistinct(*FAKES).alias("fakes"),
+        F.countDistinct("fake").alias("fakes"),
         F.min("rowNumber").alias("lo"),
         F.max("rowNumber").alias("hi"),
         F.countDistinct("rowNumber").alias("distinct_numbers"),

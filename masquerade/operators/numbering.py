@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from masquerade.functions.keyed import encode_fields
+from masquerade.functions.keyed import row_digest
 
 #: Parts that a group is dealt into, by a hash of the row, where no order is asked for.
 PARTS = 4096
@@ -35,11 +35,6 @@ _PART, _KEY, _BEFORE = "_nr_part", "_nr_key", "_nr_before"
 _FIRST, _COPIES = "_nr_first", "_nr_copies"
 
 
-def _digest(*fields: Column) -> Column:
-    """16 bytes that stand for the fields: enough to tell any number of rows apart."""
-    return F.unhex(F.substring(F.sha2(encode_fields(*fields), 256), 1, 32))
-
-
 def number_rows(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -61,10 +56,10 @@ def number_rows(
     part = split if split is not None else F.col(order_cols[0]) if order_cols else hashed
     fields = [F.col(c).cast("string") for c in group_cols]
     # A fixed-size key: the join and the window share one exchange, and long values stay out of it.
-    key = _digest(*fields, F.col(_PART).cast("string"))
+    key = row_digest(*fields, F.col(_PART).cast("string"))
     placed = df.withColumn(_PART, part).withColumn(_KEY, key)
 
-    group = [_digest(*fields).alias("_nr_group")] if group_cols else [F.lit(0).alias("_nr_group")]
+    group = [row_digest(*fields).alias("_nr_group")] if group_cols else [F.lit(0).alias("_nr_group")]
     counts = placed.select(*group, _KEY, _PART).groupBy("_nr_group", _KEY, _PART).agg(F.count(F.lit(1)).alias("_nr_n"))
     earlier = Window.partitionBy("_nr_group").orderBy(F.col(_PART).asc_nulls_first(), _KEY)
     before = F.coalesce(F.sum("_nr_n").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))

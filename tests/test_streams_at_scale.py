@@ -33,3 +33,12 @@ def test_current_records_shuffle_deliveries_only_when_read(spark, scratch):
     jobs.current_records_stream(stream, f"{scratch}/table", f"{scratch}/checkpoint")
     assert spark.read.parquet(f"{scratch}/table/updates").count() == 2
     assert [r.address for r in jobs.current_table(spark, f"{scratch}/table", stream.schema).collect()] == ["D"]
+
+
+def test_release_check_groups_by_digests(spark, capsys):
+    columns = "firstName string, lastName string, address string, fakeFirstName string, fakeLastName string, fakeAddress string, rowNumber int"
+    audited = spark.createDataFrame([("A", "B", "C", "X", "Y", "Z", 1), ("A", "B", "C", "X", "Y", "W", 2), ("A", "B", "D", "X", "Y", "Z", 1)], columns)
+    result = checks.release_consistency(audited, audited)
+    assert tuple(result.first()) == (3, 3, 2, 2, True, False)
+    result.explain()
+    assert "keys=[firstName" not in capsys.readouterr().out
