@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from masquerade.functions.fakes import Vocabulary, fake_address, fake_first_name, fake_last_name
 from masquerade.functions.keyed import draw
-from masquerade.operators.materialize import checkpointed
+from masquerade.operators.materialize import checkpointed, stored
 from masquerade.operators.pseudonymize import IDENTITY
 from masquerade.sources.files import CUSTOMER_COLUMNS, MAX_RECORDS_PER_FILE, read_csv, write_csv
 
@@ -84,8 +84,8 @@ def generate_dataset(
 
 
 def _bounded_profile(df: DataFrame, column: str) -> list[tuple[object, int]]:
-    """(value, count) pairs of a small categorical profile, checked for size before collecting."""
-    counts = df.groupBy(column).count().orderBy(column)
+    """(value, rows) pairs of a small categorical profile, checked for size before collecting."""
+    counts = df.groupBy(column).agg(F.sum("rows")).orderBy(column)
     rows = counts.limit(MAX_FITTED_CATEGORIES + 1).collect()
     if len(rows) > MAX_FITTED_CATEGORIES:
         raise ValueError(f"{column} has more than {MAX_FITTED_CATEGORIES} categories")
@@ -115,13 +115,16 @@ def fitted_synth_customers(
     """Fake customers whose state and birth-year shares follow a fitted profile.
 
     ``profile`` has one row per real record with ``state`` and ``birth_year``.
-    Both marginals are counted (small tables, size-checked) and sampled by
-    inverse CDF from a hash of (seed, id); the day within the year is uniform.
-    A generated identity that equals a real one is drawn again under the next
-    attempt number, so no output names a real person.
+    It is read once, for the counts of their pairs.  Both marginals are added up
+    from these (small tables, size-checked) and sampled by inverse CDF from a
+    hash of (seed, id); the day within the year is uniform.  A generated identity
+    that equals a real one is drawn again under the next attempt number, so no
+    output names a real person.  Real records are first sifted by a hash of the
+    identities drawn, so those of other people are not shuffled.
     """
-    states = _bounded_profile(profile.where(F.col("state").isNotNull()), "state")
-    years = _bounded_profile(profile.where(F.col("birth_year").isNotNull()), "birth_year")
+    pairs = stored(profile.groupBy("state", "birth_year").agg(F.count(F.lit(1)).alias("rows")), "profile")
+    states = _bounded_profile(pairs.where(F.col("state").isNotNull()), "state")
+    years = _bounded_profile(pairs.where(F.col("birth_year").isNotNull()), "birth_year")
     if not states or not years:
         raise ValueError("the profile has no rows to fit")
 
@@ -146,12 +149,15 @@ def fitted_synth_customers(
             )
         )
 
-    real = real_identities.select(*IDENTITY).distinct()
+    real = real_identities.select(*IDENTITY)
+    hashed = F.xxhash64(*(F.col(c) for c in IDENTITY)).alias("_hash")
     pending = spark.range(int(n))
     done = None
     for attempt in itertools.count():
         rows = checkpointed(draw_rows(pending, attempt))
-        clash = checkpointed(rows.join(real, on=list(IDENTITY), how="left_semi").select("id"))
+        drawn = stored(rows.select(hashed), "drawn")
+        alike = real.withColumn("_hash", hashed).join(drawn, "_hash", "left_semi").select(*IDENTITY).distinct()
+        clash = checkpointed(rows.join(alike, on=list(IDENTITY), how="left_semi").select("id"))
         ok = rows.join(clash, on="id", how="left_anti")
         done = ok if done is None else done.unionByName(ok)
         if clash.isEmpty():
