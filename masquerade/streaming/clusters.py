@@ -1,9 +1,10 @@
 """Person clusters kept up to date as records arrive.
 
 A batch never recomputes the clusters of earlier records.  It looks up the
-clusters that its records and their identities, e-mails and phones belong to,
-finds the connected components among those clusters and the new records alone,
-and writes down which clusters became part of which.  Three logs hold the state,
+clusters that its records and their identities, e-mails and phones belong to.
+Each key stands for its *hub*: that cluster, or the smallest of its records if
+it is new.  A record whose hubs differ links them, and the connected components
+of these few links say which clusters became part of which.  Three logs hold the state,
 each with a partition for every batch:
 
 * ``records``: each record id when it is new, with the cluster it joined;
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructType
 
-from masquerade.operators.clusters import connected_components, link_keys
+from masquerade.operators.clusters import link_keys, merged_hubs
 from masquerade.operators.materialize import stored
 from masquerade.streaming.sinks import earlier, read_table, run_until_caught_up, write_batch
 
@@ -41,35 +42,53 @@ def _current(rows: DataFrame, merged: DataFrame) -> DataFrame:
 
 
 def update_clusters(batch: DataFrame, path: str, batch_id: int) -> None:
-    """Add a batch of records to the clusters at ``path``."""
+    """Add a batch of records to the clusters at ``path``.
+
+    Keys and records are looked up by grouping the batch together with the logs,
+    so that each travels once.  The batch's links are derived twice from its
+    records, which costs less than keeping them.
+    """
     spark = batch.sparkSession
-    edges = stored(link_keys(batch), "batch-edges")
-    ids = stored(batch.select("record_id").distinct(), "batch-ids")
     merged = stored(_newest(earlier(spark, f"{path}/merges", _MERGES, batch_id)), "merged")
-    known_ids = earlier(spark, f"{path}/records", _RECORDS, batch_id).join(ids, "record_id", "left_semi")
-    known_keys = earlier(spark, f"{path}/keys", _KEYS, batch_id).join(edges.select("key").distinct(), "key", "left_semi")
-    known_ids, known_keys = stored(_current(known_ids, merged), "known-ids"), stored(_current(known_keys, merged), "known-keys")
-
-    # A small graph: clusters and new records on one side, the batch's keys on the other.
-    placed = ids.join(known_ids, "record_id", "left").select("record_id", F.coalesce("cluster", "record_id").alias("node"))
-    linked = edges.join(placed, "record_id").select(F.col("node").alias("record_id"), "key").union(
-        known_keys.select("cluster", "key")).distinct()
-    component = connected_components(linked).withColumnRenamed("record_id", "node")
-
-    def settled(rows: DataFrame, name: str) -> DataFrame:
-        found = rows.join(component, "node", "left")
-        return found.select(name, F.coalesce("label", "node").alias("cluster"))
-
-    new_ids = placed.join(known_ids, "record_id", "left_anti")
-    write_batch(settled(new_ids, "record_id"), f"{path}/records", batch_id)
-    new_keys = edges.join(known_keys, "key", "left_anti").join(placed, "record_id").groupBy("key").agg(F.min("node").alias("node"))
-    write_batch(settled(new_keys, "key"), f"{path}/keys", batch_id)
-
-    before = known_ids.select("cluster").union(known_keys.select("cluster")).distinct()
-    moved = before.join(component, before["cluster"] == component["node"]).where("label < cluster").select("cluster", "label")
-    moved = stored(moved, "moved")
-    followers = merged.join(moved.withColumnRenamed("cluster", "became"), "became").select("cluster", "label")
-    write_batch(moved.union(followers).select("cluster", F.col("label").alias("became"), F.lit(batch_id).cast("long").alias("at")),
+    edges, nothing = link_keys(batch), F.lit(None).cast("long")
+
+    # Each key of the batch: the smallest and largest of its new records, and the cluster that it had before.
+    logged = earlier(spark, f"{path}/keys", _KEYS, batch_id).select("key", nothing.alias("record_id"), "cluster")
+    keys = stored(edges.select("key", "record_id", nothing.alias("cluster")).union(logged).groupBy("key").agg(
+        F.min("record_id").alias("first"), F.max("record_id").alias("last"), F.min("cluster").alias("cluster"),
+    ).where(F.col("first").isNotNull()), "batch-keys")
+    shared = _current(keys.where("cluster IS NOT NULL OR first < last"), merged)
+    hubs = stored(shared.select("key", F.coalesce("cluster", "first").alias("hub")), "hubs")
+    near = stored(edges.join(hubs, "key").select("record_id", "hub").distinct(), "near")
+
+    # Each record of the batch: the smallest and largest of its hubs, and the cluster that it had before.
+    columns = "record_id", "hub", "cluster", "arrived"
+    arrived = batch.select("record_id", nothing, nothing, F.lit(True)).toDF(*columns)
+    linked = near.select("record_id", "hub", nothing, F.lit(True)).toDF(*columns)
+    logged = earlier(spark, f"{path}/records", _RECORDS, batch_id).select("record_id", nothing, "cluster", F.lit(False))
+    records = stored(arrived.union(linked).union(logged.toDF(*columns)).groupBy("record_id").agg(
+        F.min("hub").alias("least"), F.max("hub").alias("last"), F.min("cluster").alias("cluster"), F.max("arrived").alias("arrived"),
+    ).where("arrived").drop("arrived"), "batch-records")
+    known = stored(_current(records.where("cluster IS NOT NULL"), merged), "known-records")
+    placed = known.select("record_id", F.least("least", "cluster").alias("label"), F.greatest("last", "cluster").alias("last"),
+                          "cluster").union(records.where("cluster IS NULL").select(
+                              "record_id", F.least("least", "record_id"), "last", "cluster"))
+
+    # What remains are links between hubs and clusters, where those of one record differ.
+    torn = stored(placed.where("label < last"), "torn")
+    links = near.join(torn, "record_id").where("label < hub").select("hub", "label").union(
+        torn.where("label < cluster").select("cluster", "label"))
+    links = stored(links.distinct(), "links")
+    moved = stored(merged_hubs(links).where("label < record_id").toDF("cluster", "became"), "moved")
+
+    new = placed.where("cluster IS NULL").select("record_id", F.col("label").alias("cluster"))
+    write_batch(_current(new, moved), f"{path}/records", batch_id)
+    placed = placed.select(F.col("record_id").alias("first"), F.col("label").alias("cluster"))
+    new = keys.where("cluster IS NULL").select("key", "first").join(placed, "first").select("key", "cluster")
+    write_batch(_current(new, moved).select("key", "cluster"), f"{path}/keys", batch_id)
+
+    followers = merged.withColumnRenamed("became", "via").join(moved.withColumnRenamed("cluster", "via"), "via")
+    write_batch(moved.union(followers.select("cluster", "became")).withColumn("at", F.lit(batch_id).cast("long")),
                 f"{path}/merges", batch_id)
 
 

@@ -2,7 +2,7 @@
 
 import random
 
-from masquerade.operators.clusters import identity_clusters
+from masquerade.operators.clusters import identity_clusters, merged_hubs
 from masquerade.streaming import clusters, jobs
 
 SCHEMA = "record_id long, firstName string, lastName string, address string, email string, phone string"
@@ -44,3 +44,15 @@ def test_stream_goes_on_after_a_stop(spark, scratch):
             clusters.clusters_stream(stream, f"{scratch}/clusters", f"{scratch}/checkpoint")
     everything = spark.createDataFrame([r for b in batches for r in b], SCHEMA)
     assert as_rows(clusters.current_clusters(spark, f"{scratch}/clusters")) == as_rows(identity_clusters(everything))
+
+
+def test_only_links_between_clusters_reach_the_search_for_components(spark, scratch, monkeypatch):
+    """Keys that nobody shares must not travel on to the search for components."""
+    seen = []
+    monkeypatch.setattr(clusters, "merged_hubs", lambda links: seen.append(links.count()) or merged_hubs(links))
+    rows = [(i, None, None, None, f"{i // 2}@x.test", f"555{i:07d}") for i in range(100)]  # made up for the test
+    clusters.update_clusters(spark.createDataFrame(rows, SCHEMA), scratch, 0)
+    clusters.update_clusters(spark.createDataFrame([(200, None, None, None, "0@x.test", "5550000002")], SCHEMA), scratch, 1)
+    assert seen == [0, 1]
+    found = {r.record_id: (r.cluster_id, r.cluster_size) for r in clusters.current_clusters(spark, scratch).collect()}
+    assert found[200] == found[3] == (0, 5) and found[5] == (4, 2)
