record_history: read the records once for a group of days

Symptom: Each daily merge read the whole records table twice and all of the earlier history, so the rows read grew with days times table size.
Evidence: Over 166,356 records from 76 days, the merges read 32.9 million rows and used 89 CPU seconds in tasks.
Fix: merge_days still merges day by day, but copies the arrivals of a group of days, and the earlier versions of their records, once; each merge reads those. Columns that can't decide which row is the lowest are no longer read.
Effect: at 1 GB of input CPU 2020 -> 1756 s, shuffle 4.97 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 75.93 -> 27.40 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 7417 -> 7846 s, shuffle 31.79 -> 31.17 GB, spill 0.00 -> 0.00 GB, read 429.20 -> 212.31 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2064 -> 1690 s, shuffle 5.02 -> 5.03 GB, spill 0.00 -> 0.00 GB, read 76.62 -> 27.56 GB, longest task 4 -> 9 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -11,6 +11,7 @@ history, only the records that arrived again are shuffled.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql.window import Window
 
 from masquerade.functions.dates import utc_date
 from masquerade.operators.lookup import likely_among
+from masquerade.operators.materialize import stored
 from masquerade.streaming.sinks import read_or_empty
 
 VALUES = ("firstName", "lastName", "address", "dateOfBirth", "etl_date", "email", "phone", "retailer_id")
@@ -38,20 +40,54 @@ def arrival_days(records: DataFrame) -> list[dt.date]:
     return sorted(row.day for row in days.collect() if row.day is not None)
 
 
-def merge_day(records: DataFrame, path: str, day: dt.date) -> None:
+def _deciding(records: DataFrame) -> list[str]:
+    """The columns that decide which of several rows is the lowest: later ones change none of its values."""
+    columns = [c for c in records.columns if c not in ("record_id", "loaded_at")]
+    return columns[:max(columns.index(c) for c in VALUES) + 1]
+
+
+def _merged(records: DataFrame, path: str) -> DataFrame:
+    return read_or_empty(records.sparkSession, path, _schema(records))
+
+
+def _arrived(records: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
+    start, end = (F.lit(f"{d}T00:00:00Z").cast("timestamp") for d in (first, last + dt.timedelta(days=1)))
+    return records.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
+
+
+def merge_days(records: DataFrame, path: str, days: list[dt.date]) -> None:
+    """Merge the records of several days into the history at ``path``, one day after another, oldest first.
+
+    The records and the earlier history are read once for a group of days.  Its
+    merges share what was found there and read the days merged since.
+    """
+    # Longer groups read the tables less often, but their own days more often: the square root balances the two.
+    size = max(1, math.isqrt(len(days)))
+    for group in (days[i:i + size] for i in range(0, len(days), size)):
+        first, day = F.lit(group[0]), F.col("day")
+        needed = records.select("record_id", *_deciding(records), "loaded_at")
+        arrived = stored(_arrived(needed, group[0], group[-1]), "arrived")
+        found = stored(likely_among(_merged(records, path).where(day < first), arrived, "record_id"), "found")
+        for each in group:
+            since = _merged(records, path).where((day >= first) & (day < F.lit(each)))
+            merge_day(arrived, path, each, found.unionByName(since))
+
+
+def merge_day(records: DataFrame, path: str, day: dt.date, before: DataFrame | None = None) -> None:
     """Merge the records that arrived on one UTC day into the history at ``path``; merge days in order.
 
-    Rows that agree in record_id and loaded_at count as one, the lowest.  The
-    deliveries that one record had on one day are compared in one task.
+    ``before`` has the earlier versions of these records where they have been
+    looked up; without it, all earlier days of the history are read.  Rows that
+    agree in record_id and loaded_at count as one, the lowest.  The deliveries
+    that one record had on one day are compared in one task.
     """
-    start, end = (F.lit(f"{d}T00:00:00Z").cast("timestamp") for d in (day, day + dt.timedelta(days=1)))
-    arrived = records.where((F.col("loaded_at") >= start) & (F.col("loaded_at") < end))
-    lowest = F.min(F.struct(*(F.struct(F.col(c).isNotNull(), F.col(c).alias(c)).alias(c)
-                              for c in records.columns if c not in ("record_id", "loaded_at"))))
+    arrived = _arrived(records, day, day)
+    lowest = F.min(F.struct(*(F.struct(F.col(c).isNotNull(), F.col(c).alias(c)).alias(c) for c in _deciding(records))))
     # Dealt by record once: grouping, joining and comparing all need it so.
     rows = arrived.repartition("record_id").groupBy("record_id", F.col("loaded_at").alias("valid_from")).agg(
         lowest.alias("low")).select("record_id", F.struct(*(F.col(f"low.{c}.{c}") for c in VALUES)).alias("values"), "valid_from")
-    before = read_or_empty(records.sparkSession, path, _schema(records)).where(F.col("day") < F.lit(day))
+    if before is None:
+        before = _merged(records, path).where(F.col("day") < F.lit(day))
     latest = likely_among(before, arrived, "record_id").groupBy("record_id").agg(
         F.max(F.struct("version", F.struct(*VALUES).alias("values"), "valid_from")).alias("known"))
 

@@ -61,6 +61,30 @@ def test_history_equals_one_by_hand_and_merging_again_changes_nothing(spark, scr
     assert as_rows(history.read_history(spark, f"{scratch}/history")) == by_hand(rows)
 
 
+def test_merging_several_days_gives_the_same_history_and_reads_the_records_once_a_group(spark, scratch, monkeypatch):
+    no_id = (None, "Ann", *["same"] * 7, "f1")
+    rows = made_up_rows() + [(*no_id, dt.datetime(2024, 3, d)) for d in (1, 2, 2, 4)] + [(7, *no_id[1:], None)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{scratch}/records")
+    records = spark.read.parquet(f"{scratch}/records")
+    days = history.arrival_days(records)
+    for day in days:
+        history.merge_day(records, f"{scratch}/one", day)
+
+    merged, merge_day = [], history.merge_day
+
+    def watched(arrived, path, day, before):
+        merged.append(day)
+        assert not {*arrived.inputFiles()} & {*records.inputFiles()}
+        merge_day(arrived, path, day, before)
+
+    monkeypatch.setattr(history, "merge_day", watched)
+    history.merge_days(records, f"{scratch}/many", days)
+    history.merge_days(records, f"{scratch}/many", days[2:])
+    assert merged == days + days[2:]
+    one, many = (history.read_history(spark, f"{scratch}/{name}") for name in ("one", "many"))
+    assert one.exceptAll(many).isEmpty() and many.exceptAll(one).isEmpty()
+
+
 def test_reference_sql_equals_the_history_by_hand(spark):
     rows = made_up_rows()
     customer_records = spark.createDataFrame(rows, SCHEMA).toPandas()  # named as in the SQL
