@@ -34,20 +34,23 @@ def _normalized(table: DataFrame) -> DataFrame:
         _exact().alias("exact"), *(c.alias(n) for c, n in zip((first, last, address), NORMAL)))
 
 
-def requested(table: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows of ``table`` that match a request, with the request's normal form."""
-    # Stored, so that adaptive execution can split the rows of a frequent identity.
-    asked = stored(_normalized(table).join(requests, list(NORMAL)), "asked")
+def spellings(table: DataFrame, requests: DataFrame) -> DataFrame:
+    """The exact identities in ``table`` that match a request: ``exact``, a digest, and the request's normal form."""
+    return _normalized(table).join(requests, list(NORMAL))
+
+
+def requested(table: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows of ``table`` with one of the :func:`spellings` in ``asked``, and the request's normal form."""
     return drop_null_identities(table).withColumn("exact", _exact()).join(asked, "exact").drop("exact")
 
 
-def without_requested(table: DataFrame, requests: DataFrame) -> DataFrame:
-    """The rows of ``table`` that match no request, unchanged."""
-    asked = stored(_normalized(table).join(requests, list(NORMAL)).select(F.col("exact").alias("_exact")), "asked")
+def without_requested(table: DataFrame, asked: DataFrame) -> DataFrame:
+    """The rows of ``table`` with none of the :func:`spellings` in ``asked``, unchanged."""
     complete = F.lit(True)
     for c in IDENTITY:
         complete &= F.col(c).isNotNull()
-    return table.withColumn("_exact", F.when(complete, _exact())).join(asked, "_exact", "left_anti").drop("_exact")
+    gone = asked.select(F.col("exact").alias("_exact"))
+    return table.withColumn("_exact", F.when(complete, _exact())).join(gone, "_exact", "left_anti").drop("_exact")
 
 
 def erase(requests: DataFrame, records: DataFrame, file_records: DataFrame, mapping: DataFrame, out: str) -> DataFrame:
@@ -59,17 +62,19 @@ def erase(requests: DataFrame, records: DataFrame, file_records: DataFrame, mapp
     """
     spark = records.sparkSession
     requests = stored(requests.select(*NORMAL).distinct(), "requests")
-    matches = stored(requested(records, requests).select("record_id", *NORMAL).distinct(), "matches")
+    # Searched once for each table.  Stored, so that adaptive execution can split the rows of a frequent identity.
+    in_records, in_files, in_mapping = (stored(spellings(t, requests), "asked") for t in (records, file_records, mapping))
+    matches = stored(requested(records, in_records).select("record_id", *NORMAL).distinct(), "matches")
     # A null record id stands for its own row only.
-    kept = without_requested(records, requests).join(matches.select("record_id").distinct(), "record_id", "left_anti")
+    kept = without_requested(records, in_records).join(matches.select("record_id").distinct(), "record_id", "left_anti")
     kept.select(*records.columns).write.parquet(f"{out}/records")
-    without_requested(file_records, requests).write.parquet(f"{out}/file_records")
-    without_requested(mapping, requests).write.parquet(f"{out}/mapping")
+    without_requested(file_records, in_files).write.parquet(f"{out}/file_records")
+    without_requested(mapping, in_mapping).write.parquet(f"{out}/mapping")
     for name in ("records", "file_records", "mapping"):
-        if not requested(spark.read.parquet(f"{out}/{name}"), requests).isEmpty():
+        if not spellings(spark.read.parquet(f"{out}/{name}"), requests).isEmpty():
             raise RuntimeError(f"{name} still hold people who asked to be erased")
 
-    counts = {"records": matches, "file_records": requested(file_records, requests), "map_rows": requested(mapping, requests)}
+    counts = {"records": matches, "file_records": requested(file_records, in_files), "map_rows": requested(mapping, in_mapping)}
     receipts = requests
     for name, rows in counts.items():
         found = rows.groupBy(*NORMAL).agg(F.count(F.lit(1)).alias(name))

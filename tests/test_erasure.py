@@ -1,5 +1,7 @@
 """Erasure on small made-up tables: every spelling goes, everybody else stays as they were."""
 
+import pytest
+
 from masquerade.operators import erasure
 
 PERSON = "firstName string, lastName string, address string"
@@ -25,3 +27,19 @@ def test_every_spelling_is_erased_and_counted(spark, scratch):
     assert rows_of(spark, f"{scratch}/out/records") == sorted(map(str, [*records[2:5], records[6]]))
     assert rows_of(spark, f"{scratch}/out/file_records") == [str(files[2])]
     assert rows_of(spark, f"{scratch}/out/mapping") == [str(mapping[1])]
+
+
+def test_each_table_is_searched_once_before_and_once_after_and_a_leftover_fails(spark, scratch, monkeypatch):
+    people = spark.createDataFrame([(1, "Zoë", "Lee", "1 A St"), (1, "Zoë", "Lee", "1 A St"), (None, None, "Lee", "1 A St")],
+                                   f"record_id long, {PERSON}")
+    requests = erasure.normal_identities(people)
+    searched, normalized = [], erasure._normalized
+    monkeypatch.setattr(erasure, "_normalized", lambda table: searched.append(table) or normalized(table))
+    receipts = erasure.erase(requests, people, people, people, f"{scratch}/out").collect()
+    assert [tuple(r) for r in receipts] == [("zoë", "lee", "1 a st", 1, 2, 2)]
+    assert len(searched) == 6
+    assert rows_of(spark, f"{scratch}/out/records") == [str((None, None, "Lee", "1 A St"))]
+
+    monkeypatch.setattr(erasure, "without_requested", lambda table, asked: table)
+    with pytest.raises(RuntimeError, match="file_records still hold"):
+        erasure.erase(requests, people, people, people, f"{scratch}/kept")
